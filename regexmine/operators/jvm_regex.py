@@ -1,0 +1,124 @@
+"""The ``jvm`` engine family: Spark's own (java.util.regex) functions.
+
+Everything stays inside the JVM and whole-stage code generation. Pattern
+facts are worked out once per distinct pattern:
+
+* validity: ``try_reflect`` of ``Pattern.compile`` is NULL for a pattern that
+  does not compile;
+* group count: a replacement ``$k`` on the empty string with the pattern
+  wrapped as ``(?:p)|`` yields '' exactly when group k exists, so a binary
+  search over k finds the count.
+
+Known limits, inherent to the built-in functions: an unset group reads as '',
+no per-row time is measured (``duration_us`` is 0) and there is no time limit,
+so use this family for trusted patterns and short subjects (such as
+character-class probes) and the Python families elsewhere.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from regexmine.operators.evaluate import OUTCOME_COLS
+
+_COMPILES = "try_reflect('java.util.regex.Pattern', 'compile', {p})"
+_HAS_GROUP = ("try_reflect('org.apache.commons.lang3.RegExUtils', 'replaceFirst', '', "
+              "concat('(?:', {p}, ')|'), concat('$', cast({k} AS STRING))) = ''")
+_BITS = 15
+
+
+def _extract(s: Column, pattern: Column, idx) -> Column:
+    """``regexp_extract`` with a pattern column (the Python wrapper takes a literal)."""
+    idx = idx if isinstance(idx, Column) else F.lit(idx)
+    return F.call_function("regexp_extract", s, pattern, idx)
+
+
+def is_valid(pattern: str = "pattern") -> Column:
+    return F.expr(_COMPILES.format(p=pattern)).isNotNull()
+
+
+def group_count(pattern: str = "pattern") -> Column:
+    """Number of capture groups of a valid pattern (binary search up to 2^15 - 1)."""
+    probe = _HAS_GROUP.format(p=pattern, k="(acc + shiftleft(1, {b} - b))".format(b=_BITS - 1))
+    step = "coalesce({probe}, false)".format(probe=probe)
+    return F.expr(
+        f"aggregate(sequence(0, {_BITS - 1}), 0, (acc, b) -> "
+        f"if({step}, acc + shiftleft(1, {_BITS - 1} - b), acc))")
+
+
+def pattern_facts(cases: DataFrame, pattern_col: str = "pattern") -> DataFrame:
+    """(pattern, _valid, _groups) once per distinct pattern."""
+    pats = cases.select(F.col(pattern_col).alias("pattern")).distinct()
+    pats = pats.withColumn("_valid", is_valid("pattern"))
+    return pats.withColumn("_groups", F.when(F.col("_valid"), group_count("pattern")))
+
+
+def _bad_flag(flags: Column, allowed: str) -> Column:
+    """First flag character outside ``allowed`` or repeated, else NULL."""
+    chars = F.split(flags, "")
+    idx = F.sequence(F.lit(1), F.greatest(F.size(chars), F.lit(1)))
+    bad = F.filter(idx, lambda i: (F.size(chars) > 0) & (
+        ~F.get(chars, i - 1).isin(*allowed)
+        | (F.array_position(chars, F.get(chars, i - 1)) < i)))
+    return F.when((F.length(flags) > 0) & (F.size(bad) > 0), F.get(chars, F.get(bad, 0) - 1))
+
+
+def _inline(pattern: Column, flags: Column) -> Column:
+    """The pattern with i, m and s as an inline option group."""
+    opts = F.regexp_replace(flags, "[^ims]", "")
+    return F.when(F.length(opts) > 0, F.concat(F.lit("(?"), opts, F.lit(")"), pattern)) \
+        .otherwise(pattern)
+
+
+def evaluate(cases: DataFrame, shape: str, pattern_col: str = "pattern",
+             subject_col: str = "subject", flags_col: str | None = "flags") -> DataFrame:
+    """Add (is_match, captured, error, duration_us) using java.util.regex."""
+    facts = pattern_facts(cases, pattern_col).withColumnRenamed("pattern", "_p")
+    df = cases.join(facts, cases[pattern_col] == facts["_p"], "left")
+    p, s = F.col(pattern_col), F.col(subject_col)
+    flags = F.coalesce(F.col(flags_col), F.lit("")) if flags_col else F.lit("")
+    valid = F.coalesce(F.col("_valid"), F.lit(False))
+    n = F.col("_groups")
+    bad = _bad_flag(flags, "ims" if shape == "groups" else "gimsuy")
+    if shape == "groups":
+        fp = _inline(p, flags)
+        caps = F.when(n == 0, F.array(_extract(s, fp, 0))).otherwise(
+            F.transform(F.sequence(F.lit(1), n), lambda k: _extract(s, fp, k)))
+        captured = F.when(F.regexp_like(s, fp), caps)
+    else:
+        sticky = F.concat(F.lit("\\G(?:"), p, F.lit(")"))
+        fp = _inline(F.when(F.instr(flags, "y") > 0, sticky).otherwise(p), flags)
+        every = F.regexp_extract_all(s, fp, F.lit(0))
+        one = F.transform(F.sequence(F.lit(0), n), lambda k: _extract(s, fp, k))
+        captured = F.when(F.instr(flags, "g") > 0,
+                          F.when(F.size(every) > 0, every)) \
+            .otherwise(F.when(F.regexp_like(s, fp), one))
+    out = (df
+           .withColumn("is_match", F.when(valid, F.regexp_like(s, p)))
+           .withColumn("captured", F.when(valid & bad.isNull() & n.isNotNull(), captured))
+           .withColumn("error", F.when(~valid, F.lit("invalid regular expression"))
+                       .when(bad.isNotNull(), F.concat(
+                           F.lit('invalid regular expression option: "'), bad, F.lit('"'))))
+           .withColumn("duration_us", F.lit(0).cast("bigint")))
+    return out.drop("_p", "_valid", "_groups").select(*cases.columns, *OUTCOME_COLS)
+
+
+def codepoint_char(cp: str = "cp") -> Column:
+    """The one-character string of a code point (exact for every scalar value;
+    ``chr`` would wrap at 256)."""
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(F.col(cp)), 8, "0"))),
+                    "UTF-32")
+
+
+def class_members(chunks: DataFrame) -> DataFrame:
+    """(class_key, cp) members of (class_key, pattern, lo, hi) code-point ranges."""
+    facts = pattern_facts(chunks).filter("_valid")
+    probes = (chunks.join(facts, "pattern", "inner")
+              .select("class_key", "pattern", "_groups",
+                      F.explode(F.sequence("lo", "hi")).alias("cp"))
+              .filter((F.col("cp") < 0xD800) | (F.col("cp") > 0xDFFF))
+              .withColumn("ch", codepoint_char("cp")))
+    first = F.when(F.col("_groups") > 0, _extract(F.col("ch"), F.col("pattern"), 1)) \
+        .otherwise(_extract(F.col("ch"), F.col("pattern"), 0))
+    return probes.filter(first == F.col("ch")).select("class_key", F.col("cp").cast("int"))
