@@ -61,24 +61,37 @@ def evaluate_python(cases: DataFrame, family: str, shape: str,
                     pattern_col: str = "pattern", subject_col: str = "subject",
                     flags_col: str | None = "flags",
                     time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S,
-                    partitions: int | None = None) -> DataFrame:
-    """Add (is_match, captured, error, duration_us) to every row of ``cases``."""
+                    partitions: int | None = None, spread: bool = True) -> DataFrame:
+    """Add (is_match, captured, error, duration_us) to every row of ``cases``.
+
+    ``spread=False`` keeps the input partitioning, for input that an earlier
+    evaluation already spread and sorted.
+    """
     keys = [pattern_col, subject_col] + ([flags_col] if flags_col else [])
     n = partitions or int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = cases.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(pattern_col)
-    schema = T.StructType(list(spread.schema.fields) + OUTCOME_FIELDS)
+    if spread:
+        cases = cases.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(pattern_col)
+    schema = T.StructType(list(cases.schema.fields) + OUTCOME_FIELDS)
     fn = _arrow_evaluator(family, shape, time_limit_s, pattern_col, subject_col, flags_col)
-    return spread.mapInArrow(fn, schema)
+    return cases.mapInArrow(fn, schema)
 
 
 def evaluate(cases: DataFrame, family: str, shape: str, flags_col: str | None = "flags",
-             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S,
+             spread: bool = True) -> DataFrame:
     """Evaluate with the engine family's implementation."""
     if family == "jvm":
         from regexmine.operators import jvm_regex
         return jvm_regex.evaluate(cases, shape, flags_col=flags_col)
     return evaluate_python(cases, family, shape, flags_col=flags_col,
-                           time_limit_s=time_limit_s)
+                           time_limit_s=time_limit_s, spread=spread)
+
+
+def prefixed(outcomes: DataFrame, prefix: str) -> DataFrame:
+    """Rename the outcome columns with a prefix such as ``a_``."""
+    for c in OUTCOME_COLS:
+        outcomes = outcomes.withColumnRenamed(c, prefix + c)
+    return outcomes
 
 
 def _members_fn(family, time_limit_s):

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regexmine.functions import columns as C
 from regexmine.operators.evaluate import OUTCOME_COLS
 
 _COMPILES = "try_reflect('java.util.regex.Pattern', 'compile', {p})"
@@ -104,10 +105,10 @@ def evaluate(cases: DataFrame, shape: str, pattern_col: str = "pattern",
     return out.drop("_p", "_valid", "_groups").select(*cases.columns, *OUTCOME_COLS)
 
 
-def codepoint_char(cp: str = "cp") -> Column:
+def codepoint_char(cp="cp") -> Column:
     """The one-character string of a code point (exact for every scalar value;
     ``chr`` would wrap at 256)."""
-    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(F.col(cp)), 8, "0"))),
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(C.col(cp)), 8, "0"))),
                     "UTF-32")
 
 

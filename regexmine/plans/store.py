@@ -101,3 +101,17 @@ def write_snapshot(spark: SparkSession, root: str, kind: str,
         write_part(df, root, name, commit_id)
     record_commit(spark, root, commit_id, kind)
     return commit_id
+
+
+def read_all_committed(spark: SparkSession, root: str, name: str, kind: str,
+                       empty_schema: T.StructType) -> DataFrame:
+    """Union of a table's folders over all commits of ``kind`` (partition
+    columns of the folders, such as ``engine_id``, are kept)."""
+    path = os.path.join(root, name)
+    try:
+        df = spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], empty_schema)
+    ok = (commits(spark, root).filter(F.col("kind") == kind)
+          .select(F.col("commit_id").alias("commit")).distinct())
+    return df.join(ok, "commit", "left_semi").drop("commit")
