@@ -247,3 +247,154 @@ WITH r AS (SELECT 'recorded_outcomes' AS table_name, 'duplicate_case' AS rule, s
            WHERE engine_id IS NOT NULL
              AND engine_id NOT IN (SELECT engine_id FROM engines WHERE runnable))
 SELECT table_name, rule, n::BIGINT AS n FROM r WHERE n > 0"""
+
+# The recorded baseline of every engine: per case the latest row, then the
+# highest record id; ``records`` counts the case's rows.
+RECORDED_BASELINE_CTE = """
+WITH ro AS (SELECT *, coalesce(flags, '') AS f FROM recorded_outcomes),
+base AS (
+  SELECT engine_id, pattern, f AS flags, subject, is_match, captured, error, duration_us,
+         recorded_at, records FROM (
+    SELECT *, row_number() OVER (PARTITION BY engine_id, pattern, f, subject
+                                 ORDER BY recorded_at DESC, record_id DESC) AS rn,
+              count(*) OVER (PARTITION BY engine_id, pattern, f, subject) AS records
+    FROM ro) WHERE rn = 1)
+"""
+
+_DEVIATES = """(a.is_match IS DISTINCT FROM b.is_match OR a.captured IS DISTINCT FROM b.captured
+  OR (a.error IS NULL) <> (b.error IS NULL))"""
+
+_PAIR_CTE = RECORDED_BASELINE_CTE + """,
+cmp AS (
+  SELECT a.pattern, a.flags, a.subject,
+         a.is_match AS a_is_match, b.is_match AS b_is_match, a.captured AS a_captured,
+         b.captured AS b_captured, a.error AS a_error, b.error AS b_error,
+         a.duration_us AS a_duration_us, b.duration_us AS b_duration_us,
+         """ + _DEVIATES + """ AS deviates
+  FROM base a JOIN base b USING (pattern, flags, subject)
+  WHERE a.engine_id = 'arex-12.1' AND b.engine_id = 'arex-13.0')
+"""
+
+RECORDED_IMPORT_SQL = RECORDED_BASELINE_CTE + """
+SELECT engine_id, pattern, flags, subject, is_match, captured, error, duration_us, recorded_at,
+       records::BIGINT AS records
+FROM base WHERE engine_id IN (SELECT engine_id FROM engines)"""
+
+SLOW_CASES_SQL = RECORDED_BASELINE_CTE + """
+SELECT engine_id, pattern, flags, subject, duration_us, error FROM base
+WHERE duration_us > 500000"""
+
+VERIFY_VERDICT_SQL = _PAIR_CTE + """
+SELECT count(*)::BIGINT AS checked, count(*) FILTER (WHERE deviates)::BIGINT AS deviations,
+       count(*) FILTER (WHERE a_error = 'timeout' OR b_error = 'timeout')::BIGINT AS timeouts,
+       count(*) FILTER (WHERE deviates) = 0 AS passed
+FROM cmp"""
+
+DEVIATION_BY_PATTERN_SQL = _PAIR_CTE + """
+SELECT pattern, flags, count(*)::BIGINT AS shared,
+       count(*) FILTER (WHERE deviates)::BIGINT AS deviations,
+       count(*) FILTER (WHERE a_is_match IS DISTINCT FROM b_is_match)::BIGINT AS match_changes,
+       count(*) FILTER (WHERE (a_error IS NULL) <> (b_error IS NULL))::BIGINT AS error_changes
+FROM cmp GROUP BY pattern, flags HAVING count(*) FILTER (WHERE deviates) > 0"""
+
+TEXT_SHRINK_SQL = """
+SELECT record_id,
+  CASE WHEN length(pattern) >= 80 AND length(pattern) >= 2
+       THEN left(pattern, 40) || ' ... ' || (length(pattern) - 80) || ' chars ... '
+            || right(pattern, 40) ELSE pattern END AS pattern_short,
+  CASE WHEN length(subject) >= 80 AND length(subject) >= 2
+       THEN left(subject, 40) || ' ... ' || (length(subject) - 80) || ' chars ... '
+            || right(subject, 40) ELSE subject END AS subject_short
+FROM recorded_outcomes"""
+
+DEVIATION_VIEW_SQL = _PAIR_CTE + """
+SELECT
+  CASE WHEN length(pattern) >= 80 THEN left(pattern, 40) || ' ... ' || (length(pattern) - 80)
+       || ' chars ... ' || right(pattern, 40) ELSE pattern END AS pattern,
+  flags,
+  CASE WHEN length(subject) >= 80 THEN left(subject, 40) || ' ... ' || (length(subject) - 80)
+       || ' chars ... ' || right(subject, 40) ELSE subject END AS subject,
+  (SELECT label FROM engines WHERE engine_id = 'arex-12.1') AS a_label, a_duration_us,
+  a_is_match, a_captured, a_error,
+  (SELECT label FROM engines WHERE engine_id = 'arex-13.0') AS b_label, b_duration_us,
+  b_is_match, b_captured, b_error
+FROM cmp WHERE deviates"""
+
+ENGINE_ERROR_RATES_SQL = RECORDED_BASELINE_CTE + """
+SELECT engine_id, count(*)::BIGINT AS cases,
+       count(error)::BIGINT AS errors,
+       count(*) FILTER (WHERE error = 'timeout')::BIGINT AS timeouts,
+       count(*) FILTER (WHERE error IS NOT NULL AND is_match IS NOT NULL)::BIGINT AS partial,
+       count(error) / count(*) AS error_share
+FROM base GROUP BY engine_id"""
+
+ENGINE_AGREEMENT_MATRIX_SQL = RECORDED_BASELINE_CTE + """,
+rb AS (SELECT base.*, e.shape FROM base JOIN engines e USING (engine_id) WHERE NOT e.runnable)
+SELECT a.engine_id AS a, b.engine_id AS b, count(*)::BIGINT AS shared,
+       count(*) FILTER (WHERE """ + _DEVIATES + """)::BIGINT AS deviations,
+       1 - count(*) FILTER (WHERE """ + _DEVIATES + """) / count(*) AS agreement
+FROM rb a JOIN rb b USING (shape, pattern, flags, subject)
+WHERE a.engine_id < b.engine_id GROUP BY a.engine_id, b.engine_id"""
+
+RECORDED_CONFLICTS_SQL = """
+WITH ro AS (SELECT *, coalesce(flags, '') AS f FROM recorded_outcomes)
+SELECT engine_id, pattern, f AS flags, subject, count(*)::BIGINT AS records,
+       count(DISTINCT (is_match, captured, error IS NULL))::BIGINT AS outcomes,
+       min(recorded_at) AS first_at, max(recorded_at) AS last_at
+FROM ro GROUP BY engine_id, pattern, f, subject
+HAVING count(DISTINCT (is_match, captured, error IS NULL)) > 1"""
+
+SLOWEST_PATTERNS_SQL = RECORDED_BASELINE_CTE + """,
+per AS (SELECT engine_id, pattern, flags, sum(duration_us) AS total_us, count(*) AS cases,
+               max(duration_us) AS max_us FROM base GROUP BY engine_id, pattern, flags),
+r AS (SELECT *, row_number() OVER (PARTITION BY engine_id ORDER BY total_us DESC, pattern, flags)
+              AS rank FROM per)
+SELECT engine_id, rank::INT AS rank, pattern, flags, total_us::BIGINT AS total_us,
+       cases::BIGINT AS cases, max_us FROM r WHERE rank <= 10"""
+
+TIMEOUT_CASES_SQL = RECORDED_BASELINE_CTE + """
+SELECT pattern, flags, subject,
+       count(*) FILTER (WHERE error = 'timeout')::BIGINT AS timed_out,
+       count(*) FILTER (WHERE error IS NULL)::BIGINT AS finished, max(duration_us) AS max_us
+FROM base GROUP BY pattern, flags, subject
+HAVING count(*) FILTER (WHERE error = 'timeout') > 0 AND count(*) FILTER (WHERE error IS NULL) > 0"""
+
+CAPTURE_ALIGN_SQL = RECORDED_BASELINE_CTE + """
+SELECT a.pattern, a.flags, a.subject, a.captured AS a_captured, b.captured AS b_captured,
+       CASE WHEN a.captured IS NOT NULL AND b.captured IS NOT NULL
+             AND len(b.captured) = len(a.captured) + 1 THEN b.captured[2:]
+            ELSE b.captured END AS aligned
+FROM base a JOIN base b USING (pattern, flags, subject)
+WHERE a.engine_id = 'arex-13.0' AND b.engine_id = 'esx-9.4'"""
+
+REPLAY_BUILD_SQL = RECORDED_BASELINE_CTE + """
+SELECT engine_id, pattern, flags, subject, is_match, captured FROM base
+WHERE error IS NULL AND engine_id IN (SELECT engine_id FROM engines)"""
+
+BASELINE_COVERAGE_SQL = EXECUTIONS_CTE + """,
+pairs AS (SELECT pattern, flags, subject, count(*) AS n FROM execs
+          GROUP BY pattern, flags, subject),
+ro AS (SELECT DISTINCT engine_id, pattern, coalesce(flags, '') AS flags, subject
+       FROM recorded_outcomes),
+cov AS (SELECT engine_id, count(*) AS covered, sum(n) AS ex FROM ro
+        JOIN pairs USING (pattern, flags, subject) GROUP BY engine_id)
+SELECT e.engine_id, (SELECT count(*) FROM pairs)::BIGINT AS pairs,
+       coalesce(covered, 0)::BIGINT AS covered, coalesce(ex, 0)::BIGINT AS executions_covered,
+       CASE WHEN (SELECT count(*) FROM pairs) > 0
+            THEN coalesce(covered, 0) / (SELECT count(*) FROM pairs) ELSE 0 END AS share
+FROM engines e LEFT JOIN cov USING (engine_id)"""
+
+RESULT_VIEW_SQL = EXECUTIONS_CTE + """,
+pairs AS (SELECT pattern, flags, subject, count(*) AS n FROM execs
+          GROUP BY pattern, flags, subject),
+ro AS (SELECT *, coalesce(flags, '') AS f FROM recorded_outcomes),
+base AS (
+  SELECT * FROM (
+    SELECT engine_id, pattern, f AS flags, subject, is_match, captured, error, duration_us,
+           row_number() OVER (PARTITION BY engine_id, pattern, f, subject
+                              ORDER BY recorded_at DESC, record_id DESC) AS rn
+    FROM ro) WHERE rn = 1)
+SELECT b.engine_id, e.label, b.pattern, b.flags, b.subject, coalesce(p.n, 0)::BIGINT AS count,
+       b.duration_us, b.is_match, b.captured, b.error
+FROM base b JOIN engines e USING (engine_id)
+LEFT JOIN pairs p USING (pattern, flags, subject)"""
