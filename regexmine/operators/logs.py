@@ -145,7 +145,8 @@ def utf8_clean(log: DataFrame) -> DataFrame:
 def executions(log: DataFrame, extra: tuple[str, ...] = ("source",)) -> DataFrame:
     """One row per distinct clean record line: file_name, line_no, pattern,
     subject, flags plus the ``extra`` parsed columns."""
-    cls = classify(log.filter(is_candidate()).select(*LINE_KEY, "value"))
+    carried = [c for c in extra if c in log.columns]
+    cls = classify(log.filter(is_candidate()).select(*LINE_KEY, "value", *carried))
     return distinct_lines(
         cls.filter(F.col("status") == EXECUTION)
         .select(*LINE_KEY, *extra, "pattern", "subject", "flags"))

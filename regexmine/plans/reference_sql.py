@@ -398,3 +398,14 @@ SELECT b.engine_id, e.label, b.pattern, b.flags, b.subject, coalesce(p.n, 0)::BI
        b.duration_us, b.is_match, b.captured, b.error
 FROM base b JOIN engines e USING (engine_id)
 LEFT JOIN pairs p USING (pattern, flags, subject)"""
+
+CORPUS_INGEST_INCREMENTAL_SQL = EXECUTIONS_CTE + """,
+arr AS (SELECT file_name, min(arrived_at) AS a FROM log_files GROUP BY file_name),
+ord AS (SELECT file_name, row_number() OVER (ORDER BY a IS NULL, a, file_name) AS r
+        FROM (SELECT DISTINCT file_name FROM regex_log) LEFT JOIN arr USING (file_name)),
+pairs AS (SELECT pattern, flags, subject, count(*)::BIGINT AS count,
+                 arg_min(file_name, r) AS first_file
+          FROM execs JOIN ord USING (file_name) GROUP BY pattern, flags, subject)
+SELECT pattern, flags, subject, count,
+       (sum(count) OVER (PARTITION BY pattern, flags))::BIGINT AS pattern_count, first_file
+FROM pairs"""
