@@ -1,9 +1,14 @@
 """From raw log lines to executions.
 
 A logged regex call is one line ``source,base64(pattern),base64(subject),flags``.
-Everything here is row-local except the removal of lines that were shipped
-twice, which is a single shuffle on (file_name, line_no); row-local filters
-and projections run before it so that only the needed bytes cross the network.
+
+Plan shape: the cheap record-prefix filter runs in the scan; then lines that
+were shipped twice are removed with one hash shuffle on the line; only then is
+each distinct line split, decoded and validated, once, by generated code on
+every core whatever the input file layout. The classification is passed
+through an ``inline`` generator before anything filters on its status: Catalyst
+pushes filters through projections by copying the projected expression, which
+would decode and validate every line a second time in the filter.
 
 Line statuses:
 
@@ -33,8 +38,18 @@ LINE_KEY = ["file_name", "line_no"]
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); copies of a reshipped line are equal."""
-    return log.dropDuplicates(LINE_KEY)
+    """One row per (file_name, line_no).
+
+    Copies of a reshipped line are equal in every column derived from the
+    line, so a plain ``distinct`` (a hash aggregation on all columns) removes
+    them; ``dropDuplicates`` would plan a sort-based aggregate instead.
+    """
+    return log.distinct()
+
+
+def candidate_lines(log: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct record-like lines: (file_name, line_no, value, *carried)."""
+    return distinct_lines(log.filter(is_candidate()).select(*LINE_KEY, "value", *carried))
 
 
 def is_candidate(value="value") -> Column:
@@ -47,7 +62,7 @@ def is_candidate(value="value") -> Column:
 
 def log_scan(log: DataFrame) -> DataFrame:
     """Candidate record lines, once each: (file_name, line_no, value)."""
-    return distinct_lines(log.filter(is_candidate()).select(*LINE_KEY, "value"))
+    return candidate_lines(log)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -98,39 +113,43 @@ def classify(lines: DataFrame) -> DataFrame:
               .when(silently_bad, F.lit(DROPPED))
               .otherwise(F.lit("invalid_utf8")))
     is_exec = status == EXECUTION
-    return (df
-            .withColumn("status", status)
-            .withColumn("pattern", F.when(is_exec, F.col("pattern_bytes").cast("string")))
-            .withColumn("subject", F.when(is_exec, F.col("subject_bytes").cast("string")))
-            .withColumn("flags", F.when(is_exec, C.flags_or_empty("flags_field"))))
+    df = (df
+          .withColumn("status", status)
+          .withColumn("pattern", F.when(is_exec, F.col("pattern_bytes").cast("string")))
+          .withColumn("subject", F.when(is_exec, F.col("subject_bytes").cast("string")))
+          .withColumn("flags", F.when(is_exec, C.flags_or_empty("flags_field"))))
+    outputs = ["status", "source", "pattern", "subject", "flags"]
+    return df.select(*lines.columns, F.inline(F.array(F.struct(*outputs))))
 
 
 def line_status(log: DataFrame) -> DataFrame:
-    """Status of every raw row (copies included): ``not_candidate`` for lines
-    that are not record-like, else as in :func:`classify`."""
-    cand = classify(log.filter(is_candidate()))
-    other = (log.filter(~is_candidate() | F.col("value").isNull())
+    """(file_name, line_no, rows, status) per distinct line: ``rows`` counts
+    its copies; ``status`` is ``not_candidate`` for lines that are not
+    record-like, else as in :func:`classify`."""
+    per_line = log.groupBy(*LINE_KEY, "value").agg(F.count(F.lit(1)).alias("rows"))
+    cand = classify(per_line.filter(is_candidate()))
+    other = (per_line.filter(~is_candidate() | F.col("value").isNull())
              .withColumn("status", F.lit(NOT_CANDIDATE)))
-    keep = [*LINE_KEY, "value", "status"]
+    keep = [*LINE_KEY, "rows", "status"]
     return cand.select(*keep).unionByName(other.select(*keep))
 
 
 def log_parse(log: DataFrame) -> DataFrame:
     """Four-field candidate lines with a pattern, split into their fields."""
-    parsed = with_fields(log.filter(is_candidate()).select(*LINE_KEY, "value"))
+    parsed = with_fields(candidate_lines(log))
     parsed = parsed.filter((F.col("n_fields") == 4) & F.col("pattern_base64").isNotNull())
-    return distinct_lines(parsed.select(
+    return (parsed.select(
         *LINE_KEY, "source", "pattern_base64", "subject_base64",
         F.col("flags_field").alias("flags")))
 
 
 def payload_decode(log: DataFrame) -> DataFrame:
     """Parsed records with a subject and well-formed base64, decoded to bytes."""
-    parsed = with_fields(log.filter(is_candidate()).select(*LINE_KEY, "value"))
+    parsed = with_fields(candidate_lines(log))
     ok = ((F.col("n_fields") == 4) & F.col("pattern_base64").isNotNull()
           & F.col("subject_base64").isNotNull()
           & C.is_padded_base64("pattern_base64") & C.is_padded_base64("subject_base64"))
-    return distinct_lines(parsed.filter(ok).select(
+    return (parsed.filter(ok).select(
         *LINE_KEY,
         C.base64_decode("pattern_base64").alias("pattern_bytes"),
         C.base64_decode("subject_base64").alias("subject_bytes"),
@@ -144,17 +163,16 @@ def utf8_clean(log: DataFrame) -> DataFrame:
 
 def executions(log: DataFrame, extra: tuple[str, ...] = ("source",)) -> DataFrame:
     """One row per distinct clean record line: file_name, line_no, pattern,
-    subject, flags plus the ``extra`` parsed columns."""
-    carried = [c for c in extra if c in log.columns]
-    cls = classify(log.filter(is_candidate()).select(*LINE_KEY, "value", *carried))
-    return distinct_lines(
-        cls.filter(F.col("status") == EXECUTION)
-        .select(*LINE_KEY, *extra, "pattern", "subject", "flags"))
+    subject, flags plus the ``extra`` columns (parsed ``source`` or columns
+    carried from the input, such as a batch id)."""
+    carried = tuple(c for c in extra if c in log.columns)
+    cls = classify(candidate_lines(log, carried))
+    return (cls.filter(F.col("status") == EXECUTION)
+            .select(*LINE_KEY, *extra, "pattern", "subject", "flags"))
 
 
-def log_rejects(log: DataFrame) -> DataFrame:
+def log_rejects(log: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Quarantined candidate lines with the first reason that applies."""
-    cls = classify(log.filter(is_candidate()).select(*LINE_KEY, "value"))
-    return distinct_lines(
-        cls.filter(F.col("status").isin(*REJECT_REASONS))
-        .select(*LINE_KEY, "value", F.col("status").alias("reject_reason")))
+    cls = classify(candidate_lines(log, carried))
+    return (cls.filter(F.col("status").isin(*REJECT_REASONS))
+            .select(*carried, *LINE_KEY, "value", F.col("status").alias("reject_reason")))

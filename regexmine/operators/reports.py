@@ -147,9 +147,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
 
 def file_ingest_stats(log: DataFrame, files: DataFrame) -> DataFrame:
     """Per log file: lines, candidates, executions, rejects, silent drops and copies."""
-    status = logs.line_status(log)
-    per_line = status.groupBy(*logs.LINE_KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.first("status").alias("status"))
+    per_line = logs.line_status(log)
     st = F.col("status")
     per_file = per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -65,10 +65,7 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     execs = logs.executions(fresh, extra=("batch_id",))
     pairs = execs.groupBy("batch_id", *corpus.PAIR_KEY).agg(F.count(F.lit(1)).alias("count"))
     store.write_part(pairs, root, "pairs", commit_id)
-    rejects = logs.classify(fresh.filter(logs.is_candidate())).filter(
-        F.col("status").isin(*logs.REJECT_REASONS)).select(
-        "batch_id", *logs.LINE_KEY, "value", F.col("status").alias("reject_reason"))
-    store.write_part(logs.distinct_lines(rejects), root, "rejects", commit_id)
+    store.write_part(logs.log_rejects(fresh, carried=("batch_id",)), root, "rejects", commit_id)
     store.record_commit(spark, root, commit_id, BATCH, batch_order)
     return commit_id
 
