@@ -12,11 +12,12 @@ them into pattern and subject snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regexmine.functions import columns as C
+from regexmine.functions import ordering
 from regexmine.operators import corpus, logs
 from regexmine.plans import store
 from regexmine.plans.corpus_jobs import pattern_id
@@ -55,9 +56,10 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     ids = fresh.select("batch_id").distinct()
     if order is None:
         base = done.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-        # One row per new batch id: a small table of file names.
-        order = ids.select("batch_id", (F.dense_rank().over(Window.orderBy("batch_id"))
-                                        + base).alias("seq"))
+        # Range-partitioned ranking: a run over millions of files never puts
+        # every batch id into one task.
+        order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
+            "batch_id", (F.col("_r") + base).alias("seq"))
     batch_order = ids.join(order, "batch_id", "inner").select("batch_id", "seq")
     if batch_order.isEmpty():
         return None
