@@ -220,3 +220,42 @@ def shrink_recorded(recorded: DataFrame, width: int = 80) -> DataFrame:
     """Every recorded row's pattern and subject shortened for reports."""
     return recorded.select("record_id", C.shrink_text("pattern", width).alias("pattern_short"),
                            C.shrink_text("subject", width).alias("subject_short"))
+
+
+def release_pairs(engines: DataFrame) -> DataFrame:
+    """(family, shape, old_engine, new_engine): each recorded release of an
+    engine family and shape with the next release after it. Engines without a
+    release date (the runnable ones) take no part. The engines table is small
+    and does not grow, so the window partitioned by family is cheap."""
+    rel = engines.filter(F.col("released_at").isNotNull())
+    w = Window.partitionBy("family", "shape").orderBy("released_at", "engine_id")
+    nxt = rel.select("family", "shape", F.col("engine_id").alias("old_engine"),
+                     F.lead("engine_id").over(w).alias("new_engine"))
+    return nxt.filter(F.col("new_engine").isNotNull())
+
+
+def duration_regressions(baselines: DataFrame, engines: DataFrame, factor: float = 2.0,
+                         min_gap_us: int = 1000) -> DataFrame:
+    """Cases that a release runs much slower than the release before it.
+
+    A case regresses when both releases recorded it and the newer took more
+    than ``factor`` times as long and at least ``min_gap_us`` longer, so that
+    noise on very fast cases is not reported. The release pairs come from the
+    engines table (fixed and small) and are broadcast; the two baselines meet
+    in one shuffle join on the case.
+    """
+    pairs = release_pairs(engines)
+    old = baselines.join(F.broadcast(pairs), baselines["engine_id"] == pairs["old_engine"])
+    old = old.select("family", "old_engine", "new_engine", *CASE,
+                     F.col("duration_us").alias("old_duration_us"),
+                     F.col("error").alias("old_error"))
+    new = baselines.select(F.col("engine_id").alias("new_engine"), *CASE,
+                           F.col("duration_us").alias("new_duration_us"),
+                           F.col("error").alias("new_error"))
+    both = old.join(new, ["new_engine", *CASE], "inner")
+    slow = both.filter((F.col("new_duration_us") > F.col("old_duration_us") * F.lit(factor))
+                       & (F.col("new_duration_us") - F.col("old_duration_us") >= min_gap_us))
+    return slow.select(
+        "family", "old_engine", "new_engine", *CASE, "old_duration_us", "new_duration_us",
+        (F.col("new_duration_us") / F.greatest(F.col("old_duration_us"), F.lit(1)))
+        .alias("slowdown"), "old_error", "new_error")

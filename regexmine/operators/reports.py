@@ -261,3 +261,19 @@ def write_chunks(chunks: DataFrame, path: str) -> None:
     (chunks.repartition("chunk_no").sortWithinPartitions("chunk_no", "position")
      .select("chunk_no", "value").write.mode("errorifexists")
      .partitionBy("chunk_no").text(path))
+
+
+def shared_subjects(execs: DataFrame, min_patterns: int = 2) -> DataFrame:
+    """Strings that at least ``min_patterns`` different patterns ran on.
+
+    Per subject: its length in characters, the distinct (pattern, flags) it
+    met, and its executions. Pairs are counted first, so each subject reaches
+    the second aggregation as one row per pattern it met, pre-aggregated on
+    the map side; a string that every page feeds to hundreds of patterns
+    still costs one partial row per pattern and task.
+    """
+    pairs = execs.groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per = pairs.groupBy("subject").agg(
+        F.count(F.lit(1)).alias("patterns"), F.sum("n").alias("executions"))
+    return per.filter(F.col("patterns") >= min_patterns).select(
+        "subject", F.length("subject").alias("subject_length"), "patterns", "executions")

@@ -133,3 +133,10 @@ def recorded_import(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store.read_committed(spark, root, "recorded", commit_id)
     return stored.select("engine_id", "pattern", "flags", "subject", "is_match", "captured",
                          "error", "duration_us", "recorded_at", "records")
+
+
+def duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases a recorded release runs more than twice as slowly (and at least a
+    millisecond slower) than the release of its family before it."""
+    return rec.duration_regressions(_baselines(spark, data_dir),
+                                    tables.engines(spark, data_dir))

@@ -409,3 +409,24 @@ pairs AS (SELECT pattern, flags, subject, count(*)::BIGINT AS count,
 SELECT pattern, flags, subject, count,
        (sum(count) OVER (PARTITION BY pattern, flags))::BIGINT AS pattern_count, first_file
 FROM pairs"""
+
+
+SHARED_SUBJECTS_SQL = EXECUTIONS_CTE + """
+SELECT subject, length(subject)::INT AS subject_length,
+       count(DISTINCT (pattern, flags))::BIGINT AS patterns, count(*)::BIGINT AS executions
+FROM execs GROUP BY subject HAVING count(DISTINCT (pattern, flags)) >= 2"""
+
+DURATION_REGRESSIONS_SQL = RECORDED_BASELINE_CTE + """,
+rel AS (
+  SELECT family, engine_id AS old_engine,
+         lead(engine_id) OVER (PARTITION BY family, shape ORDER BY released_at, engine_id)
+           AS new_engine
+  FROM engines WHERE released_at IS NOT NULL)
+SELECT rel.family, rel.old_engine, rel.new_engine, o.pattern, o.flags, o.subject,
+       o.duration_us AS old_duration_us, n.duration_us AS new_duration_us,
+       n.duration_us / greatest(o.duration_us, 1) AS slowdown,
+       o.error AS old_error, n.error AS new_error
+FROM rel JOIN base o ON o.engine_id = rel.old_engine
+JOIN base n ON n.engine_id = rel.new_engine AND n.pattern = o.pattern AND n.flags = o.flags
+  AND n.subject = o.subject
+WHERE n.duration_us > o.duration_us * 2.0 AND n.duration_us - o.duration_us >= 1000"""

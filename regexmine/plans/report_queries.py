@@ -94,3 +94,9 @@ def log_rechunk(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataF
     chunks = reports.rechunk(tables.regex_log(spark, data_dir), size)
     reports.write_chunks(chunks, os.path.join(new_run_dir(spark, "rechunk"), "chunks"))
     return chunks
+
+
+def shared_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings that two or more different patterns ran on, with how many
+    patterns and executions."""
+    return reports.shared_subjects(_execs(spark, data_dir))
