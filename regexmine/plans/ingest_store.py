@@ -12,7 +12,7 @@ them into pattern and subject snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,22 +44,29 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
-                  order: DataFrame | None = None) -> str | None:
+                  order: DataFrame | None = None, few_batches: bool = False) -> str | None:
     """Apply log lines carrying a ``batch_id`` column as one commit.
 
     ``order`` gives (batch_id, seq) for the application order; without it
     batches are ordered by id after those already applied. Batches already
     committed are left out. Returns the commit id, or None when nothing was new.
+
+    ``few_batches`` says that the lines hold a bounded number of batch ids
+    (a stream micro-batch holds at most ``maxFilesPerTrigger`` files), so they
+    are ranked in one small window; otherwise the ranking is range-partitioned
+    and never puts every batch id of a large backlog into one task.
     """
     done = applied_batches(spark, root)
     fresh = lines.join(done.select("batch_id"), "batch_id", "left_anti")
     ids = fresh.select("batch_id").distinct()
     if order is None:
         base = done.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-        # Range-partitioned ranking: a run over millions of files never puts
-        # every batch id into one task.
-        order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
-            "batch_id", (F.col("_r") + base).alias("seq"))
+        if few_batches:
+            rank = F.dense_rank().over(Window.orderBy("batch_id"))
+            order = ids.select("batch_id", (rank + base).alias("seq"))
+        else:
+            order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
+                "batch_id", (F.col("_r") + base).alias("seq"))
     batch_order = ids.join(order, "batch_id", "inner").select("batch_id", "seq")
     if batch_order.isEmpty():
         return None
@@ -82,6 +89,28 @@ def committed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return store.read_all_committed(spark, root, "rejects", BATCH, REJECTS_SCHEMA)
 
 
+def _commits_holding(spark: SparkSession, root: str, batches: DataFrame) -> list[str]:
+    """Ids of the commits that applied the given batch ids. A batch is applied
+    by exactly one commit, so for the batches of one micro-batch this is a
+    short list (usually one id)."""
+    rows = (store.commits(spark, root).filter(F.col("kind") == BATCH)
+            .join(batches.select("batch_id"), "batch_id", "left_semi")
+            .select("commit_id").distinct().collect())
+    return sorted(r["commit_id"] for r in rows)
+
+
+def batch_rows(spark: SparkSession, root: str, name: str, batches: DataFrame) -> DataFrame:
+    """Rows of table ``name`` ("pairs" or "rejects") for the given batch ids,
+    read from only the commit folders that hold them, so the work grows with
+    the batches asked for, not with everything stored so far."""
+    schema = PAIRS_SCHEMA if name == "pairs" else REJECTS_SCHEMA
+    ids = _commits_holding(spark, root, batches)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*[store.table_dir(root, name, c) for c in ids])
+    return rows.join(batches.select("batch_id"), "batch_id", "left_semi")
+
+
 def fold(spark: SparkSession, root: str) -> str:
     """Fold committed batches into ``subjects`` and ``patterns`` snapshots.
 

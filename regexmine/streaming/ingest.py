@@ -54,11 +54,11 @@ def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None
                .join(included, "batch_id", "left_anti"))
     if pending.isEmpty():
         return None
-    pairs = ingest_store.committed_pairs(spark, root).join(pending, "batch_id", "left_semi")
+    pairs = ingest_store.batch_rows(spark, root, "pairs", pending)
     batch_patterns = pairs.groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count"))
     patterns = corpus.merge_counts(_running(spark, root, "patterns"), batch_patterns,
                                    corpus.PATTERN_KEY).drop("in_current")
-    rejects = ingest_store.committed_rejects(spark, root).join(pending, "batch_id", "left_semi")
+    rejects = ingest_store.batch_rows(spark, root, "rejects", pending)
     batch_rejects = rejects.groupBy("reject_reason").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("batch_id").alias("files"))
     reject_counts = (_running(spark, root, "reject_counts").unionByName(batch_rejects)
@@ -93,7 +93,7 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoi
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         lines = batch.withColumn("batch_id", F.col("file_name"))
-        ingest_store.apply_batches(session, root, lines)
+        ingest_store.apply_batches(session, root, lines, few_batches=True)
         update_running(session, root)
 
     query = (source.writeStream.foreachBatch(each_batch)
