@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regexmine.functions import columns as C
+from regexmine.functions.sizing import small
 from regexmine.operators import evaluate as ev
 from regexmine.operators import jvm_regex
 
@@ -40,9 +41,10 @@ def resolve_engines(requests: DataFrame, engines: DataFrame):
     req = requests.withColumn("engine", F.coalesce("engine_id", F.lit(DEFAULT_ENGINE)))
     runnable = engines.filter(F.col("runnable")).select(
         F.col("engine_id").alias("engine"), "family")
-    known = req.join(F.broadcast(runnable), "engine", "inner")
+    runnable = small(runnable)
+    known = req.join(runnable, "engine", "inner")
     known = known.withColumn("class_key", C.content_id("engine", "domain", "pattern"))
-    unknown = req.join(F.broadcast(runnable), "engine", "left_anti")
+    unknown = req.join(runnable, "engine", "left_anti")
     return known, unknown
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regexmine.functions import columns as C
+from regexmine.functions.sizing import small
 
 CASE = ["pattern", "flags", "subject"]
 ENGINE_CASE = ["engine_id", *CASE]
@@ -69,10 +70,11 @@ def deviation_view(compared: DataFrame, engines: DataFrame, a: str, b: str,
                    width: int = 80) -> DataFrame:
     """Deviating cases with expected (a) and observed (b) outcomes side by side."""
     labels = engines.select("engine_id", "label")
-    a_label = labels.filter(F.col("engine_id") == a).select(F.col("label").alias("a_label"))
-    b_label = labels.filter(F.col("engine_id") == b).select(F.col("label").alias("b_label"))
-    dev = compared.filter("deviates")
-    dev = dev.join(F.broadcast(a_label), how="left").join(F.broadcast(b_label), how="left")
+    names = small(labels.select("engine_id", "label"))
+    a_label = names.select(F.col("engine_id").alias("_a"), F.col("label").alias("a_label"))
+    b_label = names.select(F.col("engine_id").alias("_b"), F.col("label").alias("b_label"))
+    dev = compared.filter("deviates").withColumn("_a", F.lit(a)).withColumn("_b", F.lit(b))
+    dev = dev.join(a_label, "_a", "left").join(b_label, "_b", "left").drop("_a", "_b")
     return dev.select(
         C.shrink_text("pattern", width).alias("pattern"), "flags",
         C.shrink_text("subject", width).alias("subject"),
@@ -98,7 +100,7 @@ def agreement_matrix(baselines: DataFrame, engines: DataFrame) -> DataFrame:
     small, so the join on the case emits a bounded number of pairs per case.
     """
     recorded_engines = engines.filter(~F.col("runnable")).select("engine_id", "shape")
-    rows = baselines.join(F.broadcast(recorded_engines), "engine_id", "inner")
+    rows = baselines.join(small(recorded_engines), "engine_id", "inner")
     a = rows.select(F.col("engine_id").alias("a"), "shape", *CASE,
                     *[F.col(c).alias("a_" + c) for c in OUTCOME])
     b = rows.select(F.col("engine_id").alias("b"), "shape", *CASE,
@@ -241,11 +243,11 @@ def duration_regressions(baselines: DataFrame, engines: DataFrame, factor: float
     A case regresses when both releases recorded it and the newer took more
     than ``factor`` times as long and at least ``min_gap_us`` longer, so that
     noise on very fast cases is not reported. The release pairs come from the
-    engines table (fixed and small) and are broadcast; the two baselines meet
+    engines table and are broadcast under a checked bound; the two baselines meet
     in one shuffle join on the case.
     """
     pairs = release_pairs(engines)
-    old = baselines.join(F.broadcast(pairs), baselines["engine_id"] == pairs["old_engine"])
+    old = baselines.join(small(pairs), baselines["engine_id"] == pairs["old_engine"])
     old = old.select("family", "old_engine", "new_engine", *CASE,
                      F.col("duration_us").alias("old_duration_us"),
                      F.col("error").alias("old_error"))
