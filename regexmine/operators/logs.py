@@ -172,7 +172,14 @@ def executions(log: DataFrame, extra: tuple[str, ...] = ("source",)) -> DataFram
 
 
 def log_rejects(log: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
-    """Quarantined candidate lines with the first reason that applies."""
-    cls = classify(candidate_lines(log, carried))
-    return (cls.filter(F.col("status").isin(*REJECT_REASONS))
-            .select(*carried, *LINE_KEY, "value", F.col("status").alias("reject_reason")))
+    """Quarantined candidate lines with the first reason that applies.
+
+    A line's reason depends on its text alone, so lines are classified where
+    they are read and only the rejected ones are deduplicated: the shuffle
+    carries the few malformed lines, not the whole log, and a job that stores
+    both the corpus and its rejects shuffles the log only once.
+    """
+    lines = log.filter(is_candidate()).select(*LINE_KEY, "value", *carried)
+    rejected = (classify(lines).filter(F.col("status").isin(*REJECT_REASONS))
+                .select(*carried, *LINE_KEY, "value", F.col("status").alias("reject_reason")))
+    return distinct_lines(rejected)
