@@ -20,13 +20,19 @@ ENGINE_CASE = ["engine_id", *CASE]
 OUTCOME = ["is_match", "captured", "error", "duration_us"]
 
 
-def recorded_baselines(recorded: DataFrame) -> DataFrame:
+def recorded_baselines(recorded: DataFrame, outcome: list[str] | None = None) -> DataFrame:
     """One row per (engine_id, pattern, flags, subject): the kept outcome,
-    its ``recorded_at`` and ``record_id``, and ``records`` (rows for the case)."""
+    its ``recorded_at`` and ``record_id``, and ``records`` (rows for the case).
+
+    ``outcome`` names the outcome columns to keep (default: all). The kept row
+    is decided by (recorded_at, record_id) alone, so a report that needs only
+    durations leaves the capture arrays unread in the Parquet scan.
+    """
+    outcome = list(outcome or OUTCOME)
     rows = recorded.withColumn("flags", C.flags_or_empty("flags"))
-    latest = F.max(F.struct("recorded_at", "record_id", *OUTCOME)).alias("_k")
+    latest = F.max(F.struct("recorded_at", "record_id", *outcome)).alias("_k")
     agg = rows.groupBy(*ENGINE_CASE).agg(latest, F.count(F.lit(1)).alias("records"))
-    return agg.select(*ENGINE_CASE, *[F.col(f"_k.{c}").alias(c) for c in OUTCOME],
+    return agg.select(*ENGINE_CASE, *[F.col(f"_k.{c}").alias(c) for c in outcome],
                       F.col("_k.recorded_at").alias("recorded_at"),
                       F.col("_k.record_id").alias("record_id"), "records")
 

@@ -16,8 +16,10 @@ DEFAULT_EXPECTED = "arex-12.1"
 DEFAULT_OBSERVED = "arex-13.0"
 
 
-def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.recorded_baselines(tables.recorded_outcomes(spark, data_dir))
+def _baselines(spark: SparkSession, data_dir: str,
+               outcome: list[str] | None = None) -> DataFrame:
+    """Recorded baselines with only the ``outcome`` columns a report needs."""
+    return rec.recorded_baselines(tables.recorded_outcomes(spark, data_dir), outcome)
 
 
 def _compared(spark: SparkSession, data_dir: str, a: str, b: str) -> DataFrame:
@@ -57,7 +59,7 @@ def engine_agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded engine's errors, timeouts and partial failures."""
-    return rec.error_rates(_baselines(spark, data_dir))
+    return rec.error_rates(_baselines(spark, data_dir, ["is_match", "error"]))
 
 
 def recorded_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +69,22 @@ def recorded_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile evaluation time per engine."""
-    return rec.duration_quantiles(_baselines(spark, data_dir))
+    return rec.duration_quantiles(_baselines(spark, data_dir, ["duration_us"]))
 
 
 def slowest_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per engine, the ten patterns with the most total evaluation time."""
-    return rec.slowest_patterns(_baselines(spark, data_dir))
+    return rec.slowest_patterns(_baselines(spark, data_dir, ["duration_us"]))
 
 
 def timeout_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases one engine stopped on its time limit while another finished."""
-    return rec.timeout_cases(_baselines(spark, data_dir))
+    return rec.timeout_cases(_baselines(spark, data_dir, ["error", "duration_us"]))
 
 
 def slow_cases(spark: SparkSession, data_dir: str, threshold_us: int = 500_000) -> DataFrame:
     """Recorded cases slower than the threshold."""
-    return rec.slow_cases(_baselines(spark, data_dir), threshold_us)
+    return rec.slow_cases(_baselines(spark, data_dir, ["duration_us", "error"]), threshold_us)
 
 
 def text_shrink(spark: SparkSession, data_dir: str, width: int = 80) -> DataFrame:
@@ -138,5 +140,5 @@ def recorded_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases a recorded release runs more than twice as slowly (and at least a
     millisecond slower) than the release of its family before it."""
-    return rec.duration_regressions(_baselines(spark, data_dir),
+    return rec.duration_regressions(_baselines(spark, data_dir, ["duration_us", "error"]),
                                     tables.engines(spark, data_dir))
