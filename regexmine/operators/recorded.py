@@ -44,7 +44,7 @@ def listed(baselines: DataFrame, engines: DataFrame) -> DataFrame:
 
 def unknown_engine_rows(recorded: DataFrame, engines: DataFrame) -> DataFrame:
     """Recorded rows naming an engine missing from the engines table (quarantine)."""
-    return recorded.join(engines.select("engine_id"), "engine_id", "left_anti")
+    return recorded.join(small(engines.select("engine_id")), "engine_id", "left_anti")
 
 
 def side(baselines: DataFrame, engine_id: str, prefix: str) -> DataFrame:
@@ -218,7 +218,7 @@ def coverage(pairs: DataFrame, baselines: DataFrame, engines: DataFrame) -> Data
 
 def result_view(baselines: DataFrame, engines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each listed engine's outcome with its label and the pair's corpus count."""
-    labelled = baselines.join(engines.select("engine_id", "label"), "engine_id", "inner")
+    labelled = baselines.join(small(engines.select("engine_id", "label")), "engine_id", "inner")
     return labelled.join(pairs.select(*CASE, "count"), CASE, "left").select(
         "engine_id", "label", *CASE, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "duration_us", "is_match", "captured", "error")

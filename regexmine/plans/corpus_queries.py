@@ -47,19 +47,31 @@ def subject_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.subject_view(_execs(spark, data_dir))
 
 
-def _split_execs(spark: SparkSession, data_dir: str, split_at=SPLIT_AT):
+def _split_counts(spark: SparkSession, data_dir: str, key: list[str],
+                  split_at=SPLIT_AT) -> DataFrame:
+    """(key..., _current, count): executions per key from files that arrived
+    before ``split_at`` (the current table) and from all other files (the
+    batch). Executions are counted per file first, so the join to the file
+    manifest carries one row per (file, key) rather than one per log line,
+    and both sides come from one pass over the log."""
     execs = _execs(spark, data_dir, extra=())
+    per_file = execs.groupBy("file_name", *key).agg(F.count(F.lit(1)).alias("count"))
     arrived = (tables.log_files(spark, data_dir).groupBy("file_name")
                .agg(F.min("arrived_at").alias("arrived_at")))
-    tagged = execs.join(arrived, "file_name", "left").withColumn(
+    tagged = per_file.join(arrived, "file_name", "left").withColumn(
         "_current", F.coalesce(F.col("arrived_at") < F.lit(split_at), F.lit(False)))
-    return tagged.filter("_current"), tagged.filter(~F.col("_current"))
+    return tagged.groupBy(*key, "_current").agg(F.sum("count").alias("count"))
 
 
-def _merge_snapshot(spark: SparkSession, name: str, current: DataFrame, batch: DataFrame,
+def _merge_snapshot(spark: SparkSession, name: str, counts: DataFrame,
                     key: list[str]) -> DataFrame:
-    """Write current and merged tables as two snapshots; return the merged one."""
+    """Store the split counts once, write the current table as a snapshot,
+    then the merged table as a new snapshot; return the merged one."""
     root = new_run_dir(spark, name)
+    split_id = store.write_snapshot(spark, root, "split", {"counts": counts})
+    split = store.read_committed(spark, root, "counts", split_id)
+    current = split.filter(F.col("_current")).select(*key, "count")
+    batch = split.filter(~F.col("_current")).select(*key, "count")
     cur_id = store.write_snapshot(spark, root, name, {"current": current})
     merged = corpus.merge_counts(
         store.read_committed(spark, root, "current", cur_id), batch, key)
@@ -69,16 +81,16 @@ def _merge_snapshot(spark: SparkSession, name: str, current: DataFrame, batch: D
 
 def pattern_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pattern counts of late files into those of earlier files."""
-    cur, new = _split_execs(spark, data_dir)
-    return _merge_snapshot(spark, "pattern_upsert", corpus.pattern_view(cur),
-                           corpus.pattern_view(new), corpus.PATTERN_KEY)
+    return _merge_snapshot(spark, "pattern_upsert",
+                           _split_counts(spark, data_dir, corpus.PATTERN_KEY),
+                           corpus.PATTERN_KEY)
 
 
 def subject_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pair counts of late files into those of earlier files."""
-    cur, new = _split_execs(spark, data_dir)
-    return _merge_snapshot(spark, "subject_upsert", corpus.subject_view(cur),
-                           corpus.subject_view(new), corpus.PAIR_KEY)
+    return _merge_snapshot(spark, "subject_upsert",
+                           _split_counts(spark, data_dir, corpus.PAIR_KEY),
+                           corpus.PAIR_KEY)
 
 
 def corpus_validate(spark: SparkSession, data_dir: str) -> DataFrame:
