@@ -125,13 +125,18 @@ def classify(lines: DataFrame) -> DataFrame:
 def line_status(log: DataFrame) -> DataFrame:
     """(file_name, line_no, rows, status) per distinct line: ``rows`` counts
     its copies; ``status`` is ``not_candidate`` for lines that are not
-    record-like, else as in :func:`classify`."""
-    per_line = log.groupBy(*LINE_KEY, "value").agg(F.count(F.lit(1)).alias("rows"))
-    cand = classify(per_line.filter(is_candidate()))
-    other = (per_line.filter(~is_candidate() | F.col("value").isNull())
-             .withColumn("status", F.lit(NOT_CANDIDATE)))
-    keep = [*LINE_KEY, "rows", "status"]
-    return cand.select(*keep).unionByName(other.select(*keep))
+    record-like, else as in :func:`classify`.
+
+    A line's status depends on its text alone and copies of a line are equal,
+    so every row is classified where it is read and only (file_name, line_no,
+    status) is shuffled to count copies: the line text never crosses the
+    network.
+    """
+    cls = classify(log.select(*LINE_KEY, "value"))
+    status = F.when(is_candidate(), F.col("status")).otherwise(F.lit(NOT_CANDIDATE))
+    keyed = cls.select(*LINE_KEY, status.alias("status"))
+    return (keyed.groupBy(*LINE_KEY, "status").agg(F.count(F.lit(1)).alias("rows"))
+            .select(*LINE_KEY, "rows", "status"))
 
 
 def log_parse(log: DataFrame) -> DataFrame:
