@@ -171,36 +171,70 @@ def reshipped_lines(log: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")))
 
 
+def _count_before(data: DataFrame, queries: DataFrame, inclusive: bool) -> DataFrame:
+    """(late_file, n): for each query time, how many data times lie before it
+    (``inclusive`` also counts equal times). Data (``t``) and queries
+    (``late_file``, ``t``) are sorted together by range partitioning and a
+    running count, so no pair of rows is ever formed."""
+    data_tie, query_tie = (0, 1) if inclusive else (1, 0)
+    rows = (data.select("t", F.lit(data_tie).alias("tie"), F.lit(1).alias("is_data"),
+                        F.concat(F.lit("d"), F.col("file_name")).alias("uid"),
+                        F.lit(None).cast("string").alias("late_file"))
+            .unionByName(queries.select(
+                "t", F.lit(query_tie).alias("tie"), F.lit(0).alias("is_data"),
+                F.concat(F.lit("q"), F.col("late_file")).alias("uid"), "late_file")))
+    ranked = rank_and_running_sums(rows, ["t", "tie", "uid"], ["is_data"], rank_col="_r")
+    return ranked.filter(F.col("is_data") == 0).select(
+        "late_file", F.col("running_is_data").alias("n"))
+
+
 def late_files(files: DataFrame, log: DataFrame, max_lag_us: int = 3_600_000_000,
                bucket_us: int = 3_600_000_000) -> DataFrame:
     """Files that arrived more than ``max_lag_us`` after being written, with the
     number of files written later that arrived earlier (``overtaken``).
 
-    Overtaking files were written inside the late file's lag window, so the
-    range condition becomes an equi-join on time buckets of that window (one
-    row per bucket the window spans) followed by the exact test, instead of a
-    nested-loop join of every file with every other.
+    An overtaker g of a late file f has w_g > w_f and a_g < a_f. A file that
+    was not late (a_g - w_g <= max_lag) and written no later than f arrived
+    before f anyway (a_g <= w_f + max_lag < a_f), so among files that were not
+    late the overtakers number #{a_g < a_f} - #{w_g <= w_f}: two running
+    counts over sorted times, exact and free of pairs. Only late files are
+    compared pairwise, through an equi-join on time buckets of the late file's
+    lag window followed by the exact test; an overtaker has a smaller lag than
+    the file it overtakes, so it is written inside that window.
     """
-    manifest = file_manifest(files)
+    manifest = file_manifest(files).filter(F.col("arrived_at").isNotNull())
     w_us = F.unix_micros("written_at")
     a_us = F.unix_micros("arrived_at")
-    late = (manifest.filter(F.col("arrived_at").isNotNull())
-            .withColumn("lag_us", a_us - w_us)
-            .filter(F.col("lag_us") > max_lag_us))
-    probe = late.select(
-        F.col("file_name").alias("late_file"), w_us.alias("lw"), a_us.alias("la"),
-        F.explode(F.sequence(F.floor(w_us / bucket_us), F.floor(a_us / bucket_us))).alias("bucket"))
-    others = (manifest.filter(F.col("arrived_at").isNotNull())
-              .select(F.col("file_name").alias("other"), w_us.alias("ow"), a_us.alias("oa"),
-                      F.floor(w_us / bucket_us).alias("bucket")))
-    overtaken = (probe.join(others, "bucket", "inner")
-                 .filter((F.col("ow") > F.col("lw")) & (F.col("oa") < F.col("la"))
-                         & (F.col("other") != F.col("late_file")))
-                 .groupBy("late_file").agg(F.countDistinct("other").alias("overtaken")))
+    timed = manifest.select("file_name", "written_at", "arrived_at",
+                            w_us.alias("w"), a_us.alias("a"), (a_us - w_us).alias("lag_us"))
+    late = timed.filter(F.col("lag_us") > max_lag_us)
+    prompt = timed.filter(F.col("lag_us") <= max_lag_us)
+    lf = late.select(F.col("file_name").alias("late_file"), "w", "a")
+    arrived_before = _count_before(prompt.select("file_name", F.col("a").alias("t")),
+                                   lf.select("late_file", F.col("a").alias("t")),
+                                   inclusive=False)
+    written_by = _count_before(prompt.select("file_name", F.col("w").alias("t")),
+                               lf.select("late_file", F.col("w").alias("t")),
+                               inclusive=True)
+    probe = lf.select("late_file", F.col("w").alias("lw"), F.col("a").alias("la"),
+                      F.explode(F.sequence(F.floor(F.col("w") / bucket_us),
+                                           F.floor(F.col("a") / bucket_us))).alias("bucket"))
+    others = late.select(F.col("file_name").alias("other"), F.col("w").alias("ow"),
+                         F.col("a").alias("oa"), F.floor(F.col("w") / bucket_us).alias("bucket"))
+    late_overtakers = (probe.join(others, "bucket", "inner")
+                       .filter((F.col("ow") > F.col("lw")) & (F.col("oa") < F.col("la"))
+                               & (F.col("other") != F.col("late_file")))
+                       .groupBy("late_file").agg(F.countDistinct("other").alias("n")))
+    overtaken = (lf.select("late_file")
+                 .join(arrived_before.withColumnRenamed("n", "before"), "late_file", "left")
+                 .join(written_by.withColumnRenamed("n", "written"), "late_file", "left")
+                 .join(late_overtakers.withColumnRenamed("n", "among_late"), "late_file", "left")
+                 .select(F.col("late_file").alias("file_name"),
+                         (F.coalesce("before", F.lit(0)) - F.coalesce("written", F.lit(0))
+                          + F.coalesce("among_late", F.lit(0))).alias("overtaken")))
     lines = (log.select(*logs.LINE_KEY).distinct()
              .groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
-    return (late.join(overtaken.withColumnRenamed("late_file", "file_name"), "file_name", "left")
-            .join(lines, "file_name", "left")
+    return (late.join(overtaken, "file_name", "left").join(lines, "file_name", "left")
             .select("file_name", "written_at", "arrived_at", "lag_us",
                     F.coalesce("overtaken", F.lit(0)).cast("bigint").alias("overtaken"),
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
