@@ -64,3 +64,9 @@ def test_stream_equals_batch_across_restart(spark, log, expected):
     top = ingest.running_top_patterns(spark, root).orderBy("rank").collect()
     counts = sorted({(p, f, pc) for p, f, s, c, pc in expected}, key=lambda t: (-t[2], t[0], t[1]))
     assert [(r["pattern"], r["flags"], r["count"]) for r in top] == counts[:20]
+    rejects = logs.log_rejects(log).groupBy("reject_reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("file_name").alias("files"))
+    want = sorted((r["reject_reason"], r["lines"], r["files"]) for r in rejects.collect())
+    got = sorted((r["reject_reason"], r["lines"], r["files"])
+                 for r in ingest.running_reject_counts(spark, root).collect())
+    assert got == want and want
