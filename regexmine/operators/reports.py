@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regexmine.functions import columns as C
 from regexmine.functions.ordering import rank_and_running_sums
 from regexmine.operators import logs
 from regexmine.operators.corpus import PAIR_KEY, PATTERN_KEY
