@@ -238,6 +238,15 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS,
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The row with the smallest ``doc_id`` of every near-duplicate component of ``docs``.
+
+    Rows without a ``doc_id`` can't be the first of others and stay.
+    """
+    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read(spark, data_dir, "documents"))
