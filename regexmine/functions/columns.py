@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Standard base64 alphabet with '=' padding allowed only at the end.
-BASE64_BODY = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_BODY = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 
 def col(c) -> Column:
@@ -35,14 +35,14 @@ def utf8_is_valid(b) -> Column:
 
 
 def has_surrogate_or_overlong(b) -> Column:
-    """True when the bytes hold an encoded surrogate (ED A0..BF) or an
-    overlong three-byte form (E0 80..9F).
+    """True when the bytes hold a whole encoded surrogate (ED A0..BF 80..BF) or
+    overlong three-byte form (E0 80..9F 80..BF).
 
     The bytes are read as Latin-1 so that each byte is one character and the
     search stays aligned on byte boundaries.
     """
     latin1 = F.decode(col(b), "ISO-8859-1")
-    return latin1.rlike(r"\u00ed[\u00a0-\u00bf]|\u00e0[\u0080-\u009f]")
+    return latin1.rlike(r"(?:\u00ed[\u00a0-\u00bf]|\u00e0[\u0080-\u009f])[\u0080-\u00bf]")
 
 
 def sha512_bytes(c) -> Column:

@@ -106,7 +106,8 @@ def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
     generated in blocks so that a large request spreads over tasks.
     """
     block = 65536
-    req = known.select("request_id", "class_key", "pattern", "family", "domain", "probes")
+    req = known.filter(F.col("probes") > 0).select(
+        "request_id", "class_key", "pattern", "family", "domain", "probes")
     blocks = req.withColumn("_b", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("probes") / block) - 1, F.lit(0)).cast("long"))))
     draws = blocks.repartition("request_id", "_b").withColumn("i", F.explode(F.sequence(

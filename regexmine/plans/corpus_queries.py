@@ -14,7 +14,7 @@ from regexmine.sources import tables
 
 # Files that arrived before this instant form the "current" corpus in the
 # merge jobs; later files form the batch merged into it.
-SPLIT_AT = dt.datetime(2026, 9, 21)
+SPLIT_AT = dt.datetime(2026, 9, 21, tzinfo=dt.timezone.utc)
 
 
 def _execs(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:

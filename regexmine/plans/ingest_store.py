@@ -1,6 +1,7 @@
 """Incremental corpus ingest: idempotent, all-or-nothing batches.
 
-A batch is one log file, identified by its file name. Applying batches
+A batch is one log file, identified by its file name, or one landed piece of log
+files, identified by where it landed. Applying batches
 writes, under one commit, the batch's pair counts (pattern, flags, subject,
 count) and its quarantined lines, each tagged with ``batch_id``; the commit
 record lists the batch ids with their application order ``seq``. Batch ids
@@ -36,6 +37,10 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("reject_reason", T.StringType()),
 ])
 
+LINES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+])
+
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """(batch_id, seq) of every committed batch."""
@@ -44,7 +49,8 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
-                  order: DataFrame | None = None, few_batches: bool = False) -> str | None:
+                  order: DataFrame | None = None, few_batches: bool = False,
+                  keep_lines: bool = False) -> str | None:
     """Apply log lines carrying a ``batch_id`` column as one commit.
 
     ``order`` gives (batch_id, seq) for the application order; without it
@@ -55,6 +61,8 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     (a stream micro-batch holds at most ``maxFilesPerTrigger`` files), so they
     are ranked in one small window; otherwise the ranking is range-partitioned
     and never puts every batch id of a large backlog into one task.
+
+    ``keep_lines`` also stores which lines were taken, for :func:`apply_pieces`.
     """
     done = applied_batches(spark, root)
     fresh = lines.join(done.select("batch_id"), "batch_id", "left_anti")
@@ -75,10 +83,25 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     pairs = execs.groupBy("batch_id", *corpus.PAIR_KEY).agg(F.count(F.lit(1)).alias("count"))
     store.write_part(pairs, root, "pairs", commit_id)
     store.write_part(logs.log_rejects(fresh, carried=("batch_id",)), root, "rejects", commit_id)
+    if keep_lines:
+        store.write_part(fresh.select("file_name", "line_no"), root, "lines", commit_id)
     store.record_commit(spark, root, commit_id, BATCH, batch_order)
     return commit_id
 
 
+def apply_pieces(spark: SparkSession, root: str, lines: DataFrame) -> str | None:
+    """Apply landed pieces of log files, each with its own ``batch_id``, as one commit.
+
+    A log file may land in several pieces, late or overlapping: only lines that an earlier
+    piece brought are left out, and a line that several new pieces share counts for one.
+    """
+    taken = store.read_all_committed(spark, root, "lines", BATCH, LINES_SCHEMA)
+    fresh = (lines.groupBy("file_name", "line_no").agg(F.min(F.struct("batch_id", "value")).alias("one"))
+             .select("file_name", "line_no", "one.value", "one.batch_id")
+             .join(taken, ["file_name", "line_no"], "left_anti"))
+    return apply_batches(spark, root, fresh, few_batches=True, keep_lines=True)
+
+
 def committed_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts of every committed batch, with the batch's ``seq``."""
     rows = store.read_all_committed(spark, root, "pairs", BATCH, PAIRS_SCHEMA)

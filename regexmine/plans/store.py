@@ -50,12 +50,19 @@ def write_part(df: DataFrame, root: str, name: str, commit_id: str,
     return path
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A store without a folder is new; one that can't be read must not look empty."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """All commit records of the store (empty when nothing was committed)."""
     path = os.path.join(root, COMMITS)
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        _only_missing(missing)
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
@@ -66,7 +73,7 @@ def record_commit(spark: SparkSession, root: str, commit_id: str, kind: str,
     ``batches`` holds (batch_id, seq) rows for batch commits; it is tiny (one
     row per batch) and written by Spark like any other table.
     """
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     if batches is None:
         rows = spark.createDataFrame([(commit_id, kind, None, None, now)], COMMIT_SCHEMA)
     else:
@@ -110,7 +117,8 @@ def read_all_committed(spark: SparkSession, root: str, name: str, kind: str,
     path = os.path.join(root, name)
     try:
         df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        _only_missing(missing)
         return spark.createDataFrame([], empty_schema)
     ok = (commits(spark, root).filter(F.col("kind") == kind)
           .select(F.col("commit_id").alias("commit")).distinct())

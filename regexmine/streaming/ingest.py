@@ -1,14 +1,14 @@
 """Structured Streaming ingest of log files as they arrive.
 
 Shipped log files land in a folder as Parquet with the ``regex_log`` schema
-(file_name, line_no, value), one landed file per log file. The stream reads a
-bounded number of files per micro-batch and hands each micro-batch to the
+(file_name, line_no, value). A log file may land in several pieces, late or
+overlapping. The stream reads a bounded number of files per micro-batch and hands each micro-batch to the
 batch store of :mod:`regexmine.plans.ingest_store` through ``foreachBatch``.
 
 Exactly-once comes from two places: the stream checkpoint records which
-landed files were consumed, and batch ids are log file names, so a
+landed files were consumed, and the store knows which lines it has taken, so a
 micro-batch that runs again after a crash (``foreachBatch`` is at-least-once)
-finds its batches committed and writes nothing. Counts live in the stored
+finds its lines taken and writes nothing. Counts live in the stored
 tables, not in a state store.
 
 After every micro-batch the running pattern counts, the top patterns and the
@@ -34,8 +34,8 @@ _RUNNING_SCHEMAS = {
                               T.StructField("flags", T.StringType()),
                               T.StructField("count", T.LongType())]),
     "reject_counts": T.StructType([T.StructField("reject_reason", T.StringType()),
-                                   T.StructField("lines", T.LongType()),
-                                   T.StructField("files", T.LongType())]),
+                                   T.StructField("file_name", T.StringType()),
+                                   T.StructField("lines", T.LongType())]),
     "included": T.StructType([T.StructField("batch_id", T.StringType())]),
 }
 
@@ -59,11 +59,10 @@ def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None
     patterns = corpus.merge_counts(_running(spark, root, "patterns"), batch_patterns,
                                    corpus.PATTERN_KEY).drop("in_current")
     rejects = ingest_store.batch_rows(spark, root, "rejects", pending)
-    batch_rejects = rejects.groupBy("reject_reason").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("batch_id").alias("files"))
+    batch_rejects = rejects.groupBy("reject_reason", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"))
     reject_counts = (_running(spark, root, "reject_counts").unionByName(batch_rejects)
-                     .groupBy("reject_reason").agg(F.sum("lines").alias("lines"),
-                                                   F.sum("files").alias("files")))
+                     .groupBy("reject_reason", "file_name").agg(F.sum("lines").alias("lines")))
     commit_id = store.new_commit_id()
     store.write_part(patterns, root, "patterns", commit_id)
     written = store.read_committed(spark, root, "patterns", commit_id)
@@ -73,7 +72,7 @@ def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None
         *corpus.PATTERN_KEY, "count")
     store.write_part(top, root, "top_patterns", commit_id)
     store.write_part(reject_counts.select(
-        "reject_reason", F.col("lines").cast("bigint"), F.col("files").cast("bigint")),
+        "reject_reason", "file_name", F.col("lines").cast("bigint")),
         root, "reject_counts", commit_id)
     store.write_part(included.unionByName(pending).distinct(), root, "included", commit_id)
     store.record_commit(spark, root, commit_id, RUNNING)
@@ -88,12 +87,12 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoi
     """
     source = (spark.readStream.schema(REGEX_LOG)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir))
+              .parquet(landing_dir)
+              .select("*", F.col("_metadata.file_path").alias("batch_id")))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.withColumn("batch_id", F.col("file_name"))
-        ingest_store.apply_batches(session, root, lines, few_batches=True)
+        ingest_store.apply_pieces(session, root, batch)
         update_running(session, root)
 
     query = (source.writeStream.foreachBatch(each_batch)
@@ -112,7 +111,8 @@ def running_top_patterns(spark: SparkSession, root: str) -> DataFrame:
 
 def running_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest reject counts per reason: (reject_reason, lines, files)."""
-    return _running(spark, root, "reject_counts")
+    return (_running(spark, root, "reject_counts").groupBy("reject_reason")
+            .agg(F.sum("lines").alias("lines"), F.count("file_name").alias("files")))
 
 
 def _running_or_empty(spark: SparkSession, root: str, name: str,
