@@ -100,8 +100,10 @@ def judge(pages: DataFrame, rules=RULES, bad_hosts: str = BAD_HOSTS) -> DataFram
              .withColumn("shape", F.regexp_replace("path", r"[0-9]+|[0-9a-fA-F-]{16,}", "*")))
     bad = F.when(F.col("by_rule").isNotNull(), F.col("by_rule.verdict") == "block").when(
         F.col("host").rlike(bad_hosts), True)
-    shapes = templates(found.withColumn("is_bad", bad).groupBy("host", "shape").agg(
-        F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))).checkpoint()
+    # The levels of the tree read the counts again and again, so the pages are read once for them.
+    counted = found.withColumn("is_bad", bad).groupBy("host", "shape").agg(
+        F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")).checkpoint()
+    shapes = templates(counted).checkpoint()
     nodes = merge_alike(shapes.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")))
     bad_share = (F.col("bad") + PRIOR) / (F.col("labelled") + 1)
