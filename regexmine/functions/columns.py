@@ -45,6 +45,13 @@ def has_surrogate_or_overlong(b) -> Column:
     return latin1.rlike(r"(?:\u00ed[\u00a0-\u00bf]|\u00e0[\u0080-\u009f])[\u0080-\u00bf]")
 
 
+def codepoint_char(cp) -> Column:
+    """The one-character string of a code point (exact for every scalar value;
+    ``chr`` would wrap at 256)."""
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(col(cp)), 8, "0"))),
+                    "UTF-32")
+
+
 def sha512_bytes(c) -> Column:
     """SHA-512 of the UTF-8 bytes of a string column, as 64 raw bytes."""
     return F.unhex(F.sha2(col(c).cast("binary"), 512))

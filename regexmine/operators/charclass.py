@@ -4,23 +4,19 @@ A code point c is a member when the engine, in the groups shape with no flags,
 matches the one-character string c and the first captured element equals c.
 Requests are first reduced to distinct (engine, domain, pattern) classes, since
 the same pattern is asked for many times. A whole domain is cut into ranges of
-code points that spread over tasks and expand inside the evaluator, so the JVM
-never holds one row per probe. Members become maximal runs with a
-gaps-and-islands window per class (bounded by the domain size), and runs are
-rendered as a bracket expression.
+code points that spread over tasks and expand inside the evaluator, which returns
+runs of accepted characters. Runs that touch at the edge of two ranges are merged
+per class, and runs are rendered as a bracket expression.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regexmine.functions import columns as C
 from regexmine.functions.sizing import small
 from regexmine.operators import evaluate as ev
-from regexmine.operators import jvm_regex
 
 DEFAULT_ENGINE = "posix"
 LATIN1 = (1, 0xFF)
@@ -58,25 +54,17 @@ def domain_chunks(classes: DataFrame) -> DataFrame:
             .drop("_hi"))
 
 
-def members(ranges: DataFrame) -> DataFrame:
-    """(class_key, cp) for member code points of (class_key, pattern, family, lo, hi)."""
-    parts = [jvm_regex.class_members(ranges.filter(F.col("family") == "jvm"))]
-    for fam in ("posix", "ecma"):
-        parts.append(ev.class_members_python(ranges.filter(F.col("family") == fam), fam))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def runs(member_cps: DataFrame, key: str = "class_key") -> DataFrame:
-    """Maximal runs of consecutive member code points: (key, lo, hi)."""
-    distinct = member_cps.select(key, "cp").distinct()
-    w = Window.partitionBy(key).orderBy("cp")
-    grp = distinct.withColumn("_g", F.col("cp") - F.row_number().over(w))
-    return grp.groupBy(key, "_g").agg(F.min("cp").alias("lo"), F.max("cp").alias("hi")) \
-        .drop("_g")
+def merge_runs(pieces: DataFrame, key: str = "class_key") -> DataFrame:
+    """Maximal runs (key, lo, hi) of disjoint pieces (key, lo, hi)."""
+    w = Window.partitionBy(key).orderBy("lo")
+    starts = pieces.withColumn(
+        "_start", F.when(F.lag("hi").over(w) + 1 == F.col("lo"), 0).otherwise(1))
+    return (starts.withColumn("_run", F.sum("_start").over(w)).groupBy(key, "_run")
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_run"))
 
 
 def _escaped(cp: Column) -> Column:
-    ch = jvm_regex.codepoint_char(cp)
+    ch = C.codepoint_char(cp)
     return F.when(ch.isin(*BRACKET_SPECIALS), F.concat(F.lit("\\"), ch)).otherwise(ch)
 
 
@@ -91,10 +79,10 @@ def render(run_rows: DataFrame, key: str = "class_key") -> DataFrame:
         F.transform("_r", lambda r: r["_item"]), ""), F.lit("]")).alias("class"))
 
 
-def whole_domain_members(known: DataFrame) -> DataFrame:
-    """(class_key, cp) members over whole domains of the given requests."""
+def whole_domain_runs(known: DataFrame) -> DataFrame:
+    """(class_key, lo, hi): maximal accepted runs over the requests' whole domains."""
     classes = known.select("class_key", "pattern", "family", "domain").distinct()
-    return members(domain_chunks(classes))
+    return merge_runs(ev.class_runs(domain_chunks(classes)))
 
 
 def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
@@ -132,5 +120,5 @@ def sampled_members(probes: DataFrame) -> DataFrame:
     points = (probes.select("class_key", "pattern", "family", "cp").distinct()
               .select("class_key", "pattern", "family", F.col("cp").alias("lo"),
                       F.col("cp").alias("hi")))
-    hits = members(points)
+    hits = ev.class_runs(points).select("class_key", F.col("lo").alias("cp"))
     return probes.join(hits, ["class_key", "cp"], "inner").select("request_id", "cp")

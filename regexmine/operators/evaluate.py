@@ -1,17 +1,15 @@
 """Evaluate many pattern/subject pairs, each row with its own pattern.
 
-Python-family engines run in one ``mapInArrow`` pass: Arrow batches cross
-from the JVM once per batch, compiled patterns are cached per worker, and every
-row gets a time limit so that catastrophic backtracking becomes an error row
-instead of a stuck task. Catalyst cannot push filters or prune columns through
-the Python step, so callers select only the needed columns beforehand.
+Every engine runs in one ``mapInArrow`` pass: Arrow batches cross from the JVM
+once per batch, also when two engines are compared, compiled patterns are
+cached per worker, and every row gets a time limit so that catastrophic
+backtracking becomes an error row instead of a stuck task. Catalyst cannot push
+filters or prune columns through the Python step, so callers select only the
+needed columns beforehand.
 
 Before evaluation rows are spread by a hash of the whole pair (a popular
 pattern must not land in one task) and sorted by pattern inside each
 partition, so consecutive rows reuse one compiled pattern.
-
-The ``jvm`` family runs on Spark's own regex functions instead (see
-:mod:`regexmine.operators.jvm_regex`).
 """
 
 from __future__ import annotations
@@ -34,97 +32,78 @@ OUTCOME_COLS = [f.name for f in OUTCOME_FIELDS]
 cloudpickle.register_pickle_by_value(engine_lib)
 
 
-def _arrow_evaluator(family, shape, time_limit_s, pattern_col, subject_col, flags_col):
+def _arrow_evaluator(engines, time_limit_s, use_flags):
     def run(batches):
         import pyarrow as pa
 
         out_types = [pa.bool_(), pa.list_(pa.string()), pa.string(), pa.int64()]
         for batch in batches:
-            patterns = batch.column(pattern_col).to_pylist()
-            subjects = batch.column(subject_col).to_pylist()
-            flags = (batch.column(flags_col).to_pylist() if flags_col
-                     else [""] * batch.num_rows)
-            results = [
-                engine_lib.evaluate(p, s, f, family, shape, time_limit_s)
-                if p is not None and s is not None else (None, None, None, 0)
-                for p, s, f in zip(patterns, subjects, flags)
-            ]
-            cols = list(zip(*results)) if results else [[], [], [], []]
-            arrays = list(batch.columns) + [
-                pa.array(list(c), type=t) for c, t in zip(cols, out_types)]
-            yield pa.RecordBatch.from_arrays(
-                arrays, names=list(batch.schema.names) + OUTCOME_COLS)
+            patterns = batch.column("pattern").to_pylist()
+            subjects = batch.column("subject").to_pylist()
+            flags = batch.column("flags").to_pylist() if use_flags else [""] * batch.num_rows
+            arrays, names = list(batch.columns), list(batch.schema.names)
+            for prefix, (family, shape) in engines.items():
+                results = [
+                    engine_lib.evaluate(p, s, f, family, shape, time_limit_s)
+                    if p is not None and s is not None else (None, None, None, 0)
+                    for p, s, f in zip(patterns, subjects, flags)
+                ]
+                cols = list(zip(*results)) if results else [[], [], [], []]
+                arrays += [pa.array(list(c), type=t) for c, t in zip(cols, out_types)]
+                names += [prefix + c for c in OUTCOME_COLS]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
     return run
 
 
-def evaluate_python(cases: DataFrame, family: str, shape: str,
-                    pattern_col: str = "pattern", subject_col: str = "subject",
-                    flags_col: str | None = "flags",
-                    time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S,
-                    partitions: int | None = None, spread: bool = True) -> DataFrame:
-    """Add (is_match, captured, error, duration_us) to every row of ``cases``.
+def evaluate_each(cases: DataFrame, engines: dict[str, tuple[str, str]], use_flags: bool = True,
+                  time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+    """Add every engine's (is_match, captured, error, duration_us) to every row
+    of ``cases`` (pattern, subject, flags if used, ...).
 
-    ``spread=False`` keeps the input partitioning, for input that an earlier
-    evaluation already spread and sorted.
+    ``engines`` maps a column prefix to an engine's (family, shape).
     """
-    keys = [pattern_col, subject_col] + ([flags_col] if flags_col else [])
-    n = partitions or int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if spread:
-        cases = cases.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(pattern_col)
-    schema = T.StructType(list(cases.schema.fields) + OUTCOME_FIELDS)
-    fn = _arrow_evaluator(family, shape, time_limit_s, pattern_col, subject_col, flags_col)
-    return cases.mapInArrow(fn, schema)
-
-
-def evaluate(cases: DataFrame, family: str, shape: str, flags_col: str | None = "flags",
-             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S,
-             spread: bool = True) -> DataFrame:
-    """Evaluate with the engine family's implementation."""
-    if family == "jvm":
-        from regexmine.operators import jvm_regex
-        return jvm_regex.evaluate(cases, shape, flags_col=flags_col)
-    return evaluate_python(cases, family, shape, flags_col=flags_col,
-                           time_limit_s=time_limit_s, spread=spread)
-
-
-def prefixed(outcomes: DataFrame, prefix: str) -> DataFrame:
-    """Rename the outcome columns with a prefix such as ``a_``."""
-    for c in OUTCOME_COLS:
-        outcomes = outcomes.withColumnRenamed(c, prefix + c)
-    return outcomes
-
-
-def _members_fn(family, time_limit_s):
+    keys = ["pattern", "subject"] + (["flags"] if use_flags else [])
+    n = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cases.repartition(n, F.xxhash64(*keys)).sortWithinPartitions("pattern")
+    added = [T.StructField(prefix + f.name, f.dataType, True)
+             for prefix in engines for f in OUTCOME_FIELDS]
+    return spread.mapInArrow(_arrow_evaluator(engines, time_limit_s, use_flags),
+                             T.StructType(list(cases.schema.fields) + added))
+
+
+def evaluate(cases: DataFrame, family: str, shape: str, use_flags: bool = True,
+             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+    """Add one engine's (is_match, captured, error, duration_us) to every row."""
+    return evaluate_each(cases, {"": (family, shape)}, use_flags, time_limit_s)
+
+
+def _runs_fn(time_limit_s):
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            keys = batch.column("class_key").to_pylist()
-            patterns = batch.column("pattern").to_pylist()
-            los = batch.column("lo").to_pylist()
-            his = batch.column("hi").to_pylist()
-            out_k, out_cp = [], []
-            for k, p, lo, hi in zip(keys, patterns, los, his):
-                for cp in engine_lib.first_capture_members(p, family, lo, hi, time_limit_s):
-                    out_k.append(k)
-                    out_cp.append(cp)
+            keys, los, his = [], [], []
+            for row in batch.to_pylist():
+                for lo, hi in engine_lib.first_capture_runs(
+                        row["pattern"], row["family"], row["lo"], row["hi"], time_limit_s):
+                    keys.append(row["class_key"])
+                    los.append(lo)
+                    his.append(hi)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out_k, type=pa.string()), pa.array(out_cp, type=pa.int32())],
-                names=["class_key", "cp"])
+                [pa.array(keys, type=pa.string()), pa.array(los, type=pa.int32()),
+                 pa.array(his, type=pa.int32())], names=["class_key", "lo", "hi"])
     return run
 
 
-def class_members_python(chunks: DataFrame, family: str,
-                         time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
-    """Members of code-point ranges: input (class_key, pattern, lo, hi) rows,
-    output (class_key, cp) for every accepted code point.
+def class_runs(ranges: DataFrame,
+               time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+    """Accepted runs inside code-point ranges: input (class_key, pattern, family,
+    lo, hi), output (class_key, lo, hi) for every maximal run within one range.
 
-    A range row expands inside the worker, so the JVM never materialises one
-    row per probed character; the ranges themselves are spread over tasks.
+    A range expands inside the worker and leaves it as runs, so no row per
+    character is ever shuffled; the ranges themselves are spread over tasks.
     """
-    schema = T.StructType([T.StructField("class_key", T.StringType()),
-                           T.StructField("cp", T.IntegerType())])
-    n = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = (chunks.select("class_key", "pattern", "lo", "hi")
+    n = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (ranges.select("class_key", "pattern", "family", "lo", "hi")
               .repartition(n, F.xxhash64("class_key", "lo")).sortWithinPartitions("pattern"))
-    return spread.mapInArrow(_members_fn(family, time_limit_s), schema)
+    return spread.mapInArrow(_runs_fn(time_limit_s), "class_key string, lo int, hi int")

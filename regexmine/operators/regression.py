@@ -12,14 +12,12 @@ from regexmine.operators import evaluate as ev
 def engine_diff(pairs: DataFrame, a: dict, b: dict) -> DataFrame:
     """Evaluate every distinct (pattern, subject) with two engines, flags
     ignored, each in its own shape; align b's captures to a's and flag the
-    cases that deviate. Both evaluations run in one pass over the same
-    partitions (no self-join)."""
+    cases that deviate. Each row goes to Python once, for both engines."""
     cases = pairs.select("pattern", "subject").distinct()
-    ea = ev.prefixed(ev.evaluate(cases, a["family"], a["shape"], flags_col=None), "a_")
-    eb = ev.prefixed(ev.evaluate(ea, b["family"], b["shape"], flags_col=None,
-                                 spread=a["family"] == "jvm"), "b_")
-    eb = eb.withColumn("b_captured", C.align_captures("a_captured", "b_captured"))
-    return eb.withColumn("deviates", C.deviates(
+    both = ev.evaluate_each(cases, {"a_": (a["family"], a["shape"]),
+                                    "b_": (b["family"], b["shape"])}, use_flags=False)
+    both = both.withColumn("b_captured", C.align_captures("a_captured", "b_captured"))
+    return both.withColumn("deviates", C.deviates(
         "a_is_match", "b_is_match", "a_captured", "b_captured", "a_error", "b_error"))
 
 
@@ -60,7 +58,7 @@ def invalid_patterns(execs: DataFrame, engine: dict) -> DataFrame:
     """Corpus patterns whose text the engine's dialect rejects, with their
     executions and distinct subjects. Flags play no part in validity."""
     texts = execs.select("pattern").distinct().withColumn("subject", F.lit(""))
-    checked = ev.evaluate(texts, engine["family"], "groups", flags_col=None)
+    checked = ev.evaluate(texts, engine["family"], "groups", use_flags=False)
     bad = checked.filter(F.col("error").startswith("invalid regular expression")
                          & F.col("is_match").isNull()).select("pattern")
     pairs = execs.groupBy("pattern", "flags", "subject").agg(F.count(F.lit(1)).alias("n"))

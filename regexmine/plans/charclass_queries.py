@@ -21,17 +21,16 @@ def _known(spark: SparkSession, data_dir: str, sampled: bool) -> DataFrame:
 def class_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per whole-domain request, the code points the pattern accepts."""
     known, _ = _known(spark, data_dir, sampled=False)
-    hits = cc.whole_domain_members(known)
+    hits = cc.whole_domain_runs(known)
     return known.select("request_id", "class_key").join(hits, "class_key").select(
-        "request_id", F.col("cp").cast("int"))
+        "request_id", F.explode(F.sequence("lo", "hi")).alias("cp"))
 
 
 def codepoint_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per whole-domain request, maximal runs of consecutive member code points."""
     known, _ = _known(spark, data_dir, sampled=False)
-    run_rows = cc.runs(cc.whole_domain_members(known))
-    return known.select("request_id", "class_key").join(run_rows, "class_key").select(
-        "request_id", F.col("lo").cast("int"), F.col("hi").cast("int"))
+    return known.select("request_id", "class_key").join(
+        cc.whole_domain_runs(known), "class_key").select("request_id", "lo", "hi")
 
 
 def class_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def class_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     known, unknown = _known(spark, data_dir, sampled=False)
     root = new_run_dir(spark, "class_infer")
     store.write_snapshot(spark, root, "quarantine", {"requests": unknown})
-    rendered = cc.render(cc.runs(cc.whole_domain_members(known)))
+    rendered = cc.render(cc.whole_domain_runs(known))
     return known.select("request_id", "class_key").join(rendered, "class_key", "left").select(
         "request_id", F.coalesce("class", F.lit("[]")).alias("class"))
 
@@ -51,6 +50,7 @@ def class_infer_sampled(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
     """Per sampled request, the class seen among its random probes."""
     known, _ = _known(spark, data_dir, sampled=True)
     hits = cc.sampled_members(cc.sampled_probes(known, seed))
-    rendered = cc.render(cc.runs(hits, key="request_id"), key="request_id")
+    points = hits.select("request_id", F.col("cp").alias("lo"), F.col("cp").alias("hi"))
+    rendered = cc.render(cc.merge_runs(points, key="request_id"), key="request_id")
     return known.select("request_id").join(rendered, "request_id", "left").select(
         "request_id", F.coalesce("class", F.lit("[]")).alias("class"))

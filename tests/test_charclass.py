@@ -30,7 +30,7 @@ def requests(spark, engine):
 def test_whole_domain_classes(spark, engines, engine):
     known, unknown = cc.resolve_engines(requests(spark, engine), engines)
     rendered = {r["class_key"]: r["class"] for r in
-                cc.render(cc.runs(cc.whole_domain_members(known))).collect()}
+                cc.render(cc.whole_domain_runs(known)).collect()}
     got = {r["request_id"]: rendered.get(r["class_key"], "[]") for r in known.collect()}
     assert got == {i: c for i, (_, c) in enumerate(CLASSES)}
     assert [r["request_id"] for r in unknown.collect()] == [99]
@@ -38,8 +38,8 @@ def test_whole_domain_classes(spark, engines, engine):
 
 def test_runs_against_brute_force(spark):
     cps = [1, 2, 3, 5, 7, 8, 9, 200]
-    df = spark.createDataFrame([("k", c) for c in cps], "class_key string, cp int")
-    got = sorted((r["lo"], r["hi"]) for r in cc.runs(df).collect())
+    df = spark.createDataFrame([("k", c, c) for c in cps], "class_key string, lo int, hi int")
+    got = sorted((r["lo"], r["hi"]) for r in cc.merge_runs(df).collect())
     assert got == [(1, 3), (5, 5), (7, 9), (200, 200)]
     assert sum(h - lo + 1 for lo, h in got) == len(cps)
 

@@ -4,7 +4,6 @@ import pytest
 
 from regexmine.functions.engines import evaluate
 from regexmine.operators import evaluate as ev
-from regexmine.operators import jvm_regex
 
 # (pattern, flags, subject, is_match, groups-shape captures, full-shape captures,
 #  groups error?, full error?)
@@ -60,15 +59,21 @@ def test_spark_python_engine_matches_helper(spark):
         assert got[(p, f)] == (m, groups)
 
 
-def test_jvm_engine(spark):
-    rows = [(p, s, f) for p, f, s, *_ in OUTCOMES] + [("(a)(b)(c)(d)(e)(f)(g)(h)(i)(j)(k)(l)",
-                                                       "abcdefghijkl", "")]
+@pytest.mark.parametrize("family", ["posix", "ecma", "jvm"])
+def test_every_engine_returns_rows(spark, family):
+    groups = "(a)(b)(c)(d)(e)(f)(g)(h)(i)(j)(k)(l)"
+    rows = [("^(a|b)*$", "a" * 100_000, ""), ("(a)?(b)", "b", ""), ("(", "a", ""),
+            ("[0-9]", "a1b2", "g"), (groups, "abcdefghijkl", "")]
     df = spark.createDataFrame(rows, "pattern string, subject string, flags string")
-    got = {(r["pattern"], r["flags"]): r for r in jvm_regex.evaluate(df, "groups").collect()}
-    assert got[("(a)(b)", "")]["captured"] == ["a", "b"]
-    assert got[("(", "")]["error"] is not None and got[("(", "")]["is_match"] is None
-    assert got[("[0-9]", "g")]["captured"] is None and got[("[0-9]", "g")]["is_match"]
-    assert len(got[("(a)(b)(c)(d)(e)(f)(g)(h)(i)(j)(k)(l)", "")]["captured"]) == 12
-    full = {(r["pattern"], r["flags"]): r for r in jvm_regex.evaluate(df, "full").collect()}
-    assert full[("[0-9]", "g")]["captured"] == ["1", "2"]
-    assert full[("(a)(b)", "")]["captured"] == ["ab", "a", "b"]
+    got = {r["pattern"]: r for r in ev.evaluate(df, family, "groups").collect()}
+    assert len(got) == 5
+    assert got["^(a|b)*$"]["is_match"] or got["^(a|b)*$"]["error"]
+    assert got["(a)?(b)"]["captured"] == [None, "b"]
+    assert got["("]["error"] is not None and got["("]["is_match"] is None
+    assert got["[0-9]"]["captured"] is None and got["[0-9]"]["is_match"]
+    assert got[groups]["captured"] == list("abcdefghijkl")
+
+
+def test_jvm_takes_earlier_alternatives_first():
+    assert evaluate("a|ab", "ab", "", "jvm", "groups")[1] == ["a"]
+    assert evaluate("[0-9]", "a1b2", "g", "jvm", "full")[1] == ["1", "2"]
