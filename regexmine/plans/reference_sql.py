@@ -430,3 +430,50 @@ FROM rel JOIN base o ON o.engine_id = rel.old_engine
 JOIN base n ON n.engine_id = rel.new_engine AND n.pattern = o.pattern AND n.flags = o.flags
   AND n.subject = o.subject
 WHERE n.duration_us > o.duration_us * 2.0 AND n.duration_us - o.duration_us >= 1000"""
+
+# One outcome per engine and case: that of the latest run.
+_LATEST_CTE = EXECUTIONS_CTE + """,
+latest AS (
+  SELECT r.*, e.pattern, e.flags, e.subject FROM corpus_runs r JOIN execs e USING (file_name, line_no)
+  QUALIFY row_number() OVER (PARTITION BY engine_id, pattern, flags, subject
+                             ORDER BY started_at DESC, file_name DESC, line_no DESC) = 1),
+pairs AS (SELECT pattern, flags, subject, count(*)::BIGINT AS n FROM execs GROUP BY ALL)"""
+
+REGRESSION_SUITE_SQL = _LATEST_CTE + """,
+kinds AS (
+  SELECT *, error IS NULL AS clean, list_transform(captured, lambda c: c IS NULL) AS unset
+  FROM latest WHERE engine_id = 'arex-13.0')
+SELECT pattern, flags, subject, is_match, captured, error,
+       count(*) OVER (PARTITION BY pattern, flags, is_match, clean, unset) AS cases
+FROM kinds
+QUALIFY row_number() OVER (PARTITION BY pattern, flags, is_match, clean, unset
+                           ORDER BY length(subject), subject) = 1"""
+
+RELEASE_CHANGES_SQL = _LATEST_CTE + """,
+steps AS (
+  SELECT l.*, lag(engine_id) OVER w AS previous_id, lag(is_match) OVER w AS previous_is_match,
+         lag(captured) OVER w AS previous_captured, lag(error) OVER w AS previous_error
+  FROM latest l JOIN engines USING (engine_id) WHERE released_at IS NOT NULL
+  WINDOW w AS (PARTITION BY family, pattern, flags, subject ORDER BY released_at, engine_id))
+SELECT engine_id, previous_id, pattern, flags, subject, n AS executions, previous_is_match, is_match,
+       previous_captured, captured, previous_error, error
+FROM steps JOIN pairs USING (pattern, flags, subject)
+WHERE previous_id IS NOT NULL AND (is_match IS DISTINCT FROM previous_is_match
+  OR captured IS DISTINCT FROM previous_captured OR (error IS NULL) <> (previous_error IS NULL))"""
+
+TRAFFIC_COST_SQL = _LATEST_CTE + """
+SELECT a.engine_id AS a, b.engine_id AS b, count(*) AS cases, sum(n)::BIGINT AS executions,
+       sum(n * a.duration_us)::BIGINT AS a_us, sum(n * b.duration_us)::BIGINT AS b_us,
+       sum(n * b.duration_us) / nullif(sum(n * a.duration_us), 0) AS ratio
+FROM latest a JOIN latest b USING (pattern, flags, subject) JOIN pairs USING (pattern, flags, subject)
+WHERE a.engine_id < b.engine_id AND a.error IS NULL AND b.error IS NULL GROUP BY ALL"""
+
+LOST_LINES_SQL = """
+WITH landed AS (
+  SELECT DISTINCT file_name, unnest(range(first_line, first_line + len(string_split(body, chr(10))))) AS line
+  FROM log_pieces),
+steps AS (
+  SELECT file_name, line, lag(line, 1, 0) OVER (PARTITION BY file_name ORDER BY line) AS previous
+  FROM landed)
+SELECT file_name, previous + 1 AS first_lost, line - 1 AS last_lost, line - previous - 1 AS lines
+FROM steps WHERE line > previous + 1"""

@@ -57,12 +57,34 @@ CLASS_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+LOG_PIECES = T.StructType([
+    T.StructField("piece_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("first_line", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+CORPUS_RUNS = T.StructType([
+    T.StructField("engine_id", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("is_match", T.BooleanType()),
+    T.StructField("captured", T.ArrayType(T.StringType(), True)),
+    T.StructField("error", T.StringType()),
+    T.StructField("duration_us", T.LongType()),
+])
+
 SCHEMAS = {
     "regex_log": REGEX_LOG,
     "log_files": LOG_FILES,
     "engines": ENGINES,
     "recorded_outcomes": RECORDED_OUTCOMES,
     "class_requests": CLASS_REQUESTS,
+    "log_pieces": LOG_PIECES,
+    "corpus_runs": CORPUS_RUNS,
 }
 
 
@@ -93,3 +115,11 @@ def recorded_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_requests")
+
+
+def log_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_pieces")
+
+
+def corpus_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corpus_runs")

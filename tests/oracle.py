@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("regex_log", "log_files", "engines", "recorded_outcomes", "class_requests")
+TABLES = ("regex_log", "log_files", "engines", "recorded_outcomes", "class_requests",
+          "log_pieces", "corpus_runs")
 
 
 def duck_connect(data_dir: str) -> duckdb.DuckDBPyConnection:
