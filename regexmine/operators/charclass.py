@@ -85,6 +85,34 @@ def whole_domain_runs(known: DataFrame) -> DataFrame:
     return merge_runs(ev.class_runs(domain_chunks(classes)))
 
 
+def engine_differences(runs: DataFrame) -> DataFrame:
+    """(pattern, domain, only_a, only_b): characters that one engine accepts and the other
+    refuses, as bracket expressions, for patterns where there are any.
+
+    ``runs`` holds both engines' accepted runs (pattern, domain, side, lo, hi), ``side`` being
+    ``a`` or ``b``. Between two run edges both engines keep their answer, so the edges decide
+    and no row per character is needed.
+    """
+    key = ["pattern", "domain"]
+    one = F.when(F.col("side") == "a", 1).otherwise(0)
+    edges = (runs.select(*key, F.inline(F.array(
+        F.struct(F.col("lo").alias("cp"), one.alias("a"), (1 - one).alias("b")),
+        F.struct((F.col("hi") + 1).alias("cp"), (-one).alias("a"), (one - 1).alias("b")))))
+        .groupBy(*key, "cp").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    order = Window.partitionBy(*key).orderBy("cp")
+    parts = edges.select(*key, F.col("cp").alias("lo"),
+                         (F.lead("cp").over(order) - 1).alias("hi"),
+                         F.sum("a").over(order).alias("a"), F.sum("b").over(order).alias("b"))
+    differ = parts.filter("a != b").select(
+        F.struct(*key, F.when(F.col("a") == 1, "a").otherwise("b").alias("side")).alias("k"),
+        "lo", "hi")
+    # Surrogates are in no domain, so runs on both sides of them stay apart.
+    classes = render(merge_runs(differ, "k"), "k")
+    return classes.groupBy("k.pattern", "k.domain").agg(
+        *[F.coalesce(F.max(F.when(F.col("k.side") == side, F.col("class"))), F.lit("[]"))
+          .alias("only_" + side) for side in ("a", "b")])
+
+
 def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
     """(request_id, class_key, pattern, family, cp): ``probes`` random draws
     per request, seeded by request id, draw number and ``seed``.

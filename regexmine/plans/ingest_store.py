@@ -98,8 +98,11 @@ def apply_pieces(spark: SparkSession, root: str, lines: DataFrame) -> str | None
     taken = store.read_all_committed(spark, root, "lines", BATCH, LINES_SCHEMA)
     fresh = (lines.groupBy("file_name", "line_no").agg(F.min(F.struct("batch_id", "value")).alias("one"))
              .select("file_name", "line_no", "one.value", "one.batch_id")
-             .join(taken, ["file_name", "line_no"], "left_anti"))
-    return apply_batches(spark, root, fresh, few_batches=True, keep_lines=True)
+             .join(taken, ["file_name", "line_no"], "left_anti")).persist()
+    try:
+        return apply_batches(spark, root, fresh, few_batches=True, keep_lines=True)
+    finally:
+        fresh.unpersist()
 
 
 def committed_pairs(spark: SparkSession, root: str) -> DataFrame:

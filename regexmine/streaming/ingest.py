@@ -2,7 +2,7 @@
 
 Shipped log files land in a folder as Parquet with the ``regex_log`` schema
 (file_name, line_no, value). A log file may land in several pieces, late or
-overlapping. The stream reads a bounded number of files per micro-batch and hands each micro-batch to the
+overlapping. Plain text pieces are taken too, see :func:`text_pieces`. The stream reads a bounded number of files per micro-batch and hands each micro-batch to the
 batch store of :mod:`regexmine.plans.ingest_store` through ``foreachBatch``.
 
 Exactly-once comes from two places: the stream checkpoint records which
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regexmine.operators import corpus
+from regexmine.operators.pieces import piece_lines
 from regexmine.plans import ingest_store, store
 from regexmine.sources.tables import REGEX_LOG
 
@@ -79,16 +80,46 @@ def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None
     return commit_id
 
 
+def parquet_pieces(spark: SparkSession, landing_dir: str,
+                   max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed Parquet files with the ``regex_log`` schema, as a stream of lines."""
+    return (spark.readStream.schema(REGEX_LOG)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing_dir)
+            .select("*", F.col("_metadata.file_path").alias("batch_id")))
+
+
+def text_pieces(spark: SparkSession, landing_dir: str,
+                max_files_per_trigger: int = 100) -> DataFrame:
+    """Landed pieces of plain text logs, as a stream of lines.
+
+    A piece lies in folders ``file_name=<log>/first_line=<number>`` that tell which log it
+    belongs to and where it begins; folders below are free. Only line feeds end lines, and one
+    at the end of a piece begins no further line. A piece is read whole, so the shipper's
+    piece size must fit an executor's memory; the log's size doesn't matter.
+    """
+    landed = (spark.readStream.schema("value string, file_name string, first_line long, piece string")
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .text(landing_dir, wholetext=True))
+    body = F.when(F.endswith("value", F.lit("\n")), F.expr("left(value, length(value) - 1)")).otherwise(
+        F.col("value"))
+    pieces = landed.select("file_name", "first_line", body.alias("body"),
+                           F.col("_metadata.file_path").alias("batch_id"))
+    return piece_lines(pieces, "batch_id")
+
+
 def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
                       max_files_per_trigger: int = 1) -> None:
-    """Consume every landed file not yet consumed, then stop (``availableNow``).
+    """Consume every landed Parquet file not yet consumed, then stop."""
+    ingest_stream(parquet_pieces(spark, landing_dir, max_files_per_trigger), root, checkpoint_dir)
+
+
+def ingest_stream(source: DataFrame, root: str, checkpoint_dir: str) -> None:
+    """Take all lines of ``source`` that have landed, then stop (``availableNow``).
 
     Restarting with the same checkpoint resumes after the last consumed file.
     """
-    source = (spark.readStream.schema(REGEX_LOG)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir)
-              .select("*", F.col("_metadata.file_path").alias("batch_id")))
+    spark = source.sparkSession
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from regexmine.operators import charclass as cc
+from regexmine.plans import charclass_queries
 
 ENGINES = [("posix", "p", "posix", "groups", True, None), ("ecma", "e", "ecma", "full", True, None),
            ("jvm", "j", "jvm", "groups", True, None)]
@@ -55,3 +56,23 @@ def test_sampled_is_subset_of_whole(spark, engines):
     assert {cp for rid, cp in sampled if rid == 1} <= {97, 98, 99, 120}
     latin = {cp for rid, cp in sampled if rid == 2}
     assert 97 not in latin and len(latin) == 254
+
+
+def test_one_pattern_in_one_call(spark, small_dir):
+    def one(*args, **named):
+        return [tuple(r) for r in charclass_queries.class_of_pattern(spark, small_dir, *args, **named).collect()]
+
+    assert one() == [("[0-9A-Fa-f]", "posix", "[0-9A-Fa-f]")]
+    assert one("'|,\n", "ecma") == [("'|,\n", "ecma", "[']")]
+    assert one("") == [("", "posix", "[]")] and one("(") == [("(", "posix", "[]")]
+    assert one("[^\\x00-\\x{10FFFE}]", only_ascii=False)[0][2] in ("[\U0010ffff]", "[]")
+    with pytest.raises(ValueError):
+        one("a", "arex-13.0")
+
+
+def test_characters_that_only_one_engine_accepts(spark):
+    rows = [("p", "a", 1, 9), ("p", "b", 5, 12), ("q", "a", 1, 3), ("q", "b", 1, 3), ("r", "a", 65, 65)]
+    runs = spark.createDataFrame([(p, "latin1", s, lo + 60, hi + 60) for p, s, lo, hi in rows],
+                                 "pattern string, domain string, side string, lo int, hi int")
+    got = {r.pattern: (r.only_a, r.only_b) for r in cc.engine_differences(runs).collect()}
+    assert got == {"p": ("[=-@]", "[F-H]"), "r": ("[}]", "[]")}
