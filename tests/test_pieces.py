@@ -19,6 +19,7 @@ def test_lost_stretches(spark):
 def test_text_pieces_land_late_and_overlap(spark):
     run = new_run_dir(spark, "t-text")
     landing, root, ckpt = (os.path.join(run, p) for p in ("landing", "store", "checkpoint"))
+    # Made up for the test, the broken line included.
     a, b, bad = "RegExp::Exec,YQ==,YmE=,", "RegExp::Exec,Yg==,YmE=,i", "RegExp::Exec,???,YmE=,"
 
     def land(file_name, first_line, text):
