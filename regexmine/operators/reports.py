@@ -93,12 +93,15 @@ def nonascii_subjects(execs: DataFrame) -> DataFrame:
             .withColumn("share", F.col("nonascii") / F.col("executions")))
 
 
-def approx_distinct_subjects(execs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pattern: exact executions and a HyperLogLog++ estimate of distinct
-    subjects, clamped to the possible range [1, executions]."""
+def approx_distinct_subjects(execs: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per pattern: exact executions and a HyperLogLog estimate of distinct subjects,
+    clamped to the possible range [1, executions].
+
+    14 gives a standard error of 0.8 %. The sketch of a pattern with few subjects holds just
+    these, so the many rare patterns shuffle little."""
     per = execs.groupBy(*PATTERN_KEY).agg(
         F.count(F.lit(1)).alias("executions"),
-        F.approx_count_distinct("subject", rsd).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject", log2_buckets)).alias("est"))
     est = F.least(F.greatest(F.col("est"), F.lit(1)), F.col("executions"))
     return per.select(*PATTERN_KEY, "executions", est.cast("bigint").alias("subjects_est"))
 
@@ -187,8 +190,35 @@ def _count_before(data: DataFrame, queries: DataFrame, inclusive: bool) -> DataF
         "late_file", F.col("running_is_data").alias("n"))
 
 
-def late_files(files: DataFrame, log: DataFrame, max_lag_us: int = 3_600_000_000,
-               bucket_us: int = 3_600_000_000) -> DataFrame:
+def _overtakers(files: DataFrame) -> DataFrame:
+    """(late_file, n): for each row of ``files`` (late_file, w, a), how many have a larger w
+    and a smaller a.
+
+    Files are numbered by w. Two numbers first differ at one binary digit, where the earlier
+    file has 0 and the later one 1, and agree on the digits above. So for every digit, the
+    files with 0 count those with 1 before them among files alike above, sorted by a. All
+    digits share one running count over n log n rows, and no pair is formed.
+    """
+    numbered = rank_and_running_sums(files, ["w", "a", "late_file"], rank_col="number")
+    total = numbered.count()
+    digits = max(1, (total - 1).bit_length())
+    # How many numbers below the total have 1 at the digits before each one.
+    ones = [((total >> (d + 1)) << d) + max(0, total % (2 << d) - (1 << d)) for d in range(digits)]
+    before = F.array(*[F.lit(sum(ones[:d])).cast("long") for d in range(digits)])
+    number = F.col("number") - 1
+    rows = numbered.select("late_file", "a", number.alias("number"), F.explode(
+        F.sequence(F.lit(0), F.lit(digits - 1))).alias("digit"))
+    above = F.call_function("shiftright", "number", F.col("digit") + 1)
+    rows = rows.select("late_file", "a", "digit", above.alias("above"), F.call_function(
+        "shiftright", "number", "digit").bitwiseAND(F.lit(1)).cast("int").alias("later"))
+    counted = rank_and_running_sums(rows, ["digit", "above", "a", "later", "late_file"], ["later"],
+                                    rank_col="_r")
+    earlier_groups = F.call_function("shiftleft", "above", "digit")
+    return counted.filter("later = 0").groupBy("late_file").agg(F.sum(
+        F.col("running_later") - F.get(before, "digit") - earlier_groups).alias("n"))
+
+
+def late_files(files: DataFrame, log: DataFrame, max_lag_us: int = 3_600_000_000) -> DataFrame:
     """Files that arrived more than ``max_lag_us`` after being written, with the
     number of files written later that arrived earlier (``overtaken``).
 
@@ -196,10 +226,8 @@ def late_files(files: DataFrame, log: DataFrame, max_lag_us: int = 3_600_000_000
     was not late (a_g - w_g <= max_lag) and written no later than f arrived
     before f anyway (a_g <= w_f + max_lag < a_f), so among files that were not
     late the overtakers number #{a_g < a_f} - #{w_g <= w_f}: two running
-    counts over sorted times, exact and free of pairs. Only late files are
-    compared pairwise, through an equi-join on time buckets of the late file's
-    lag window followed by the exact test; an overtaker has a smaller lag than
-    the file it overtakes, so it is written inside that window.
+    counts over sorted times, exact and free of pairs. Late files are counted
+    by :func:`_overtakers`, free of pairs too.
     """
     manifest = file_manifest(files).filter(F.col("arrived_at").isNotNull())
     w_us = F.unix_micros("written_at")
@@ -215,15 +243,7 @@ def late_files(files: DataFrame, log: DataFrame, max_lag_us: int = 3_600_000_000
     written_by = _count_before(prompt.select("file_name", F.col("w").alias("t")),
                                lf.select("late_file", F.col("w").alias("t")),
                                inclusive=True)
-    probe = lf.select("late_file", F.col("w").alias("lw"), F.col("a").alias("la"),
-                      F.explode(F.sequence(F.floor(F.col("w") / bucket_us),
-                                           F.floor(F.col("a") / bucket_us))).alias("bucket"))
-    others = late.select(F.col("file_name").alias("other"), F.col("w").alias("ow"),
-                         F.col("a").alias("oa"), F.floor(F.col("w") / bucket_us).alias("bucket"))
-    late_overtakers = (probe.join(others, "bucket", "inner")
-                       .filter((F.col("ow") > F.col("lw")) & (F.col("oa") < F.col("la"))
-                               & (F.col("other") != F.col("late_file")))
-                       .groupBy("late_file").agg(F.countDistinct("other").alias("n")))
+    late_overtakers = _overtakers(lf)
     overtaken = (lf.select("late_file")
                  .join(arrived_before.withColumnRenamed("n", "before"), "late_file", "left")
                  .join(written_by.withColumnRenamed("n", "written"), "late_file", "left")

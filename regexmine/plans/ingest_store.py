@@ -53,9 +53,10 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
                   keep_lines: bool = False) -> str | None:
     """Apply log lines carrying a ``batch_id`` column as one commit.
 
-    ``order`` gives (batch_id, seq) for the application order; without it
-    batches are ordered by id after those already applied. Batches already
-    committed are left out. Returns the commit id, or None when nothing was new.
+    ``order`` gives (batch_id, seq) of the batches to apply, so that their lines needn't be
+    read to find them; without it batches are ordered by id after those already applied.
+    Batches already committed are left out. Returns the commit id, or None when nothing was
+    new.
 
     ``few_batches`` says that the lines hold a bounded number of batch ids
     (a stream micro-batch holds at most ``maxFilesPerTrigger`` files), so they
@@ -66,16 +67,18 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     """
     done = applied_batches(spark, root)
     fresh = lines.join(done.select("batch_id"), "batch_id", "left_anti")
-    ids = fresh.select("batch_id").distinct()
-    if order is None:
+    if order is not None:
+        batch_order = order.select("batch_id", "seq").join(
+            done.select("batch_id"), "batch_id", "left_anti")
+    else:
+        ids = fresh.select("batch_id").distinct()
         base = done.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
         if few_batches:
             rank = F.dense_rank().over(Window.orderBy("batch_id"))
-            order = ids.select("batch_id", (rank + base).alias("seq"))
+            batch_order = ids.select("batch_id", (rank + base).alias("seq"))
         else:
-            order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
+            batch_order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
                 "batch_id", (F.col("_r") + base).alias("seq"))
-    batch_order = ids.join(order, "batch_id", "inner").select("batch_id", "seq")
     if batch_order.isEmpty():
         return None
     commit_id = store.new_commit_id()
@@ -143,9 +146,10 @@ def fold(spark: SparkSession, root: str) -> str:
     Subjects carry ``first_batch``, the first batch in application order that
     held the pair. Returns the snapshot's commit id."""
     pairs = committed_pairs(spark, root)
+    # Only numbers are aggregated, which Spark does by hashing; a name would make it sort.
+    names = applied_batches(spark, root).groupBy("seq").agg(F.min("batch_id").alias("first_batch"))
     subjects = pairs.groupBy(*corpus.PAIR_KEY).agg(
-        F.sum("count").alias("count"),
-        F.min_by("batch_id", "seq").alias("first_batch"))
+        F.sum("count").alias("count"), F.min("seq").alias("seq")).join(names, "seq")
     subjects = subjects.select(
         C.content_id(pattern_id(), "subject").alias("subject_id"),
         pattern_id().alias("pattern_id"), *corpus.PAIR_KEY,

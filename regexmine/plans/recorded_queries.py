@@ -118,7 +118,8 @@ def import_recorded(spark: SparkSession, root: str, recorded: DataFrame,
     base = rec.listed(rec.recorded_baselines(recorded), engines)
     store.write_part(base, root, "recorded", commit_id, partition_by=["engine_id"])
     store.write_part(rec.unknown_engine_rows(recorded, engines), root, "quarantine", commit_id)
-    imported = engines.join(base.select("engine_id").distinct(), "engine_id", "left_semi")
+    written = store.read_committed(spark, root, "recorded", commit_id, base.schema)
+    imported = engines.join(written.select("engine_id").distinct(), "engine_id", "left_semi")
     reg = imported.select("engine_id", "label", "family", "shape",
                           F.lit(True).alias("has_baseline"),
                           F.current_timestamp().alias("registered_at"))
@@ -130,9 +131,10 @@ def import_recorded(spark: SparkSession, root: str, recorded: DataFrame,
 def recorded_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load recorded outcomes into the stored baseline form, one row per engine and case."""
     root = new_run_dir(spark, "recorded_import")
-    commit_id = import_recorded(spark, root, tables.recorded_outcomes(spark, data_dir),
-                                tables.engines(spark, data_dir))
-    stored = store.read_committed(spark, root, "recorded", commit_id)
+    recorded, engines = tables.recorded_outcomes(spark, data_dir), tables.engines(spark, data_dir)
+    commit_id = import_recorded(spark, root, recorded, engines)
+    stored = store.read_committed(spark, root, "recorded", commit_id,
+                                  rec.recorded_baselines(recorded).schema)
     return stored.select("engine_id", "pattern", "flags", "subject", "is_match", "captured",
                          "error", "duration_us", "recorded_at", "records")
 

@@ -111,15 +111,18 @@ def write_snapshot(spark: SparkSession, root: str, kind: str,
 
 
 def read_all_committed(spark: SparkSession, root: str, name: str, kind: str,
-                       empty_schema: T.StructType) -> DataFrame:
-    """Union of a table's folders over all commits of ``kind`` (partition
-    columns of the folders, such as ``engine_id``, are kept)."""
+                       schema: T.StructType) -> DataFrame:
+    """Union of a table's folders over all commits of ``kind``.
+
+    ``schema`` also types the folders' partition columns: left to guess, Spark would turn
+    an ``engine_id`` such as 1.10 into a number."""
     path = os.path.join(root, name)
     try:
-        df = spark.read.option("basePath", path).parquet(path)
+        df = (spark.read.schema(T.StructType([*schema.fields, T.StructField("commit", T.StringType())]))
+              .option("basePath", path).parquet(path))
     except AnalysisException as missing:
         _only_missing(missing)
-        return spark.createDataFrame([], empty_schema)
+        return spark.createDataFrame([], schema)
     ok = (commits(spark, root).filter(F.col("kind") == kind)
           .select(F.col("commit_id").alias("commit")).distinct())
     return df.join(ok, "commit", "left_semi").drop("commit")

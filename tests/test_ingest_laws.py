@@ -43,7 +43,8 @@ def test_any_batching_and_retry_gives_same_corpus(spark, log, expected, per_comm
     order = names.select("file_name", F.dense_rank().over(Window.orderBy("file_name")).alias("seq"))
     root = new_run_dir(spark, "t-batches")
     assert ingest_queries.ingest_files(spark, root, log, order, per_commit) > 0
-    assert ingest_queries.ingest_files(spark, root, log, order, per_commit) == 0
+    unread = log.withColumn("file_name", F.raise_error(F.lit("the log was read")).cast("string"))
+    assert ingest_queries.ingest_files(spark, root, unread, order, per_commit) == 0
     relabelled = log.withColumn("batch_id", F.col("file_name"))
     assert ingest_store.apply_batches(spark, root, relabelled) is None
     cid = ingest_store.fold(spark, root)

@@ -30,6 +30,17 @@ def brute_force(entries, max_lag):
     return out
 
 
+@pytest.mark.parametrize("n", [1, 2, 21, 64])
+def test_overtakers_of_any_number_of_files(spark, n):
+    rnd = random.Random(n)
+    times = [(f"f{i}", rnd.randrange(n), rnd.randrange(n)) for i in range(n)]
+    got = reports._overtakers(spark.createDataFrame(times, "late_file string, w long, a long"))
+    expected = {f: sum(1 for _, v, b in times if v > w and b < a) for f, w, a in times}
+    # A file written last has nothing to count and may be absent.
+    found = {r["late_file"]: r["n"] for r in got.collect()}
+    assert {f: found.get(f, 0) for f in expected} == expected
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_overtaken_equals_brute_force(spark, seed):
     rnd = random.Random(seed)
@@ -45,7 +56,7 @@ def test_overtaken_equals_brute_force(spark, seed):
     log = spark.createDataFrame([("f001", 1, "x"), ("f001", 1, "x"), ("f001", 2, "y")], LOG)
     expected = brute_force(entries, max_lag)
     assert len(expected) > 5 and any(n > 0 for n in expected.values())
-    got = reports.late_files(files, log, max_lag_us=max_lag, bucket_us=7).collect()
+    got = reports.late_files(files, log, max_lag_us=max_lag).collect()
     assert {r["file_name"]: r["overtaken"] for r in got} == expected
     lines = {r["file_name"]: r["lines"] for r in got}
     if "f001" in lines:
