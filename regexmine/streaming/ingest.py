@@ -12,15 +12,14 @@ finds its lines taken and writes nothing. Counts live in the stored
 tables, not in a state store.
 
 After every micro-batch the running pattern counts, the top patterns and the
-reject counts per reason are brought up to date by merging only the batches
-committed since the last update into the previous running snapshot.
+reject counts per reason are brought up to date: each micro-batch adds its own
+counts, and now and then these are merged into new totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regexmine.operators import corpus
 from regexmine.operators.pieces import piece_lines
@@ -28,60 +27,80 @@ from regexmine.plans import ingest_store, store
 from regexmine.sources.tables import REGEX_LOG
 
 RUNNING = "running"
+TOTALS = "totals"
 TOP_K = 20
+# Counts added by so many micro-batches are merged into new totals.
+COMPACT_AFTER = 50
 
-_RUNNING_SCHEMAS = {
-    "patterns": T.StructType([T.StructField("pattern", T.StringType()),
-                              T.StructField("flags", T.StringType()),
-                              T.StructField("count", T.LongType())]),
-    "reject_counts": T.StructType([T.StructField("reject_reason", T.StringType()),
-                                   T.StructField("file_name", T.StringType()),
-                                   T.StructField("lines", T.LongType())]),
-    "included": T.StructType([T.StructField("batch_id", T.StringType())]),
+_COUNT_SCHEMAS = {
+    "pattern_counts": "pattern string, flags string, count long",
+    "reject_counts": "reject_reason string, file_name string, lines long",
 }
 
 
-def _running(spark: SparkSession, root: str, name: str) -> DataFrame:
-    commit_id = store.latest_commit(spark, root, RUNNING)
-    if commit_id is None:
-        return spark.createDataFrame([], _RUNNING_SCHEMAS[name])
-    return store.read_committed(spark, root, name, commit_id)
+def _count_commits(spark: SparkSession, root: str) -> list[str]:
+    """The latest totals, if there are any, and what was added since: few ids."""
+    totals = store.latest_commit(spark, root, TOTALS)
+    added = (store.commits(spark, root)
+             .filter((F.col("kind") == RUNNING) & (F.col("commit_id") > (totals or "")))
+             .select("commit_id").distinct().collect())
+    return [totals] * (totals is not None) + sorted(r["commit_id"] for r in added)
+
+
+def _counts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Counts of all micro-batches so far; a key may have several rows, which add up."""
+    commits = _count_commits(spark, root)
+    if not commits:
+        return spark.createDataFrame([], _COUNT_SCHEMAS[name])
+    return spark.read.schema(_COUNT_SCHEMAS[name]).parquet(
+        *[store.table_dir(root, name, c) for c in commits])
+
+
+def _compact(spark: SparkSession, root: str) -> None:
+    if len(_count_commits(spark, root)) <= COMPACT_AFTER:
+        return
+    store.write_snapshot(spark, root, TOTALS, {
+        "pattern_counts": _counts(spark, root, "pattern_counts").groupBy(*corpus.PATTERN_KEY).agg(
+            F.sum("count").alias("count")),
+        "reject_counts": _counts(spark, root, "reject_counts").groupBy("reject_reason", "file_name").agg(
+            F.sum("lines").alias("lines"))})
 
 
 def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None:
-    """Merge batches committed since the last update into the running counts."""
-    included = _running(spark, root, "included")
-    pending = (ingest_store.applied_batches(spark, root).select("batch_id")
-               .join(included, "batch_id", "left_anti"))
+    """Add the batches committed since the last update to the running counts.
+
+    Only their own counts are written. Counts never shrink, so a pattern can enter the top
+    only when a new batch holds it: the new top comes from the old one and those patterns,
+    and all others are neither shuffled nor ranked again.
+    """
+    included = store.commits(spark, root).filter(F.col("kind") == RUNNING).select("batch_id")
+    pending = ingest_store.applied_batches(spark, root).join(included, "batch_id", "left_anti")
     if pending.isEmpty():
         return None
+    commit_id = store.new_commit_id()
     pairs = ingest_store.batch_rows(spark, root, "pairs", pending)
-    batch_patterns = pairs.groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count"))
-    patterns = corpus.merge_counts(_running(spark, root, "patterns"), batch_patterns,
-                                   corpus.PATTERN_KEY).drop("in_current")
+    store.write_part(pairs.groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count")),
+                     root, "pattern_counts", commit_id)
     rejects = ingest_store.batch_rows(spark, root, "rejects", pending)
-    batch_rejects = rejects.groupBy("reject_reason", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"))
-    reject_counts = (_running(spark, root, "reject_counts").unionByName(batch_rejects)
-                     .groupBy("reject_reason", "file_name").agg(F.sum("lines").alias("lines")))
-    commit_id = store.new_commit_id()
-    store.write_part(patterns, root, "patterns", commit_id)
-    written = store.read_committed(spark, root, "patterns", commit_id)
-    top = written.orderBy(F.col("count").desc(), "pattern", "flags").limit(k)
-    top = top.select(F.row_number().over(
-        Window.orderBy(F.col("count").desc(), "pattern", "flags")).cast("int").alias("rank"),
-        *corpus.PATTERN_KEY, "count")
-    store.write_part(top, root, "top_patterns", commit_id)
-    store.write_part(reject_counts.select(
-        "reject_reason", "file_name", F.col("lines").cast("bigint")),
-        root, "reject_counts", commit_id)
-    store.write_part(included.unionByName(pending).distinct(), root, "included", commit_id)
-    store.record_commit(spark, root, commit_id, RUNNING)
+    store.write_part(rejects.groupBy("reject_reason", "file_name").agg(F.count(F.lit(1)).alias("lines")),
+                     root, "reject_counts", commit_id)
+
+    new = store.read_committed(spark, root, "pattern_counts", commit_id)
+    keys = new.select(*corpus.PATTERN_KEY)
+    grown = (_counts(spark, root, "pattern_counts").join(keys, corpus.PATTERN_KEY, "left_semi")
+             .unionByName(new).groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count")))
+    others = running_top_patterns(spark, root).drop("rank").join(keys, corpus.PATTERN_KEY, "left_anti")
+    order = [F.col("count").desc(), "pattern", "flags"]
+    top = grown.unionByName(others).orderBy(*order).limit(k)
+    store.write_part(top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                                *corpus.PATTERN_KEY, "count"), root, "top_patterns", commit_id)
+    store.record_commit(spark, root, commit_id, RUNNING, pending)
+    _compact(spark, root)
     return commit_id
 
 
 def parquet_pieces(spark: SparkSession, landing_dir: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 100) -> DataFrame:
     """Landed Parquet files with the ``regex_log`` schema, as a stream of lines."""
     return (spark.readStream.schema(REGEX_LOG)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,7 +128,7 @@ def text_pieces(spark: SparkSession, landing_dir: str,
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 100) -> None:
     """Consume every landed Parquet file not yet consumed, then stop."""
     ingest_stream(parquet_pieces(spark, landing_dir, max_files_per_trigger), root, checkpoint_dir)
 
@@ -135,23 +154,16 @@ def ingest_stream(source: DataFrame, root: str, checkpoint_dir: str) -> None:
 
 def running_top_patterns(spark: SparkSession, root: str) -> DataFrame:
     """The latest running top patterns: (rank, pattern, flags, count)."""
-    return _running_or_empty(spark, root, "top_patterns", T.StructType([
-        T.StructField("rank", T.IntegerType()), T.StructField("pattern", T.StringType()),
-        T.StructField("flags", T.StringType()), T.StructField("count", T.LongType())]))
+    commit_id = store.latest_commit(spark, root, RUNNING)
+    if commit_id is None:
+        return spark.createDataFrame([], "rank int, pattern string, flags string, count long")
+    return store.read_committed(spark, root, "top_patterns", commit_id)
 
 
 def running_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest reject counts per reason: (reject_reason, lines, files)."""
-    return (_running(spark, root, "reject_counts").groupBy("reject_reason")
-            .agg(F.sum("lines").alias("lines"), F.count("file_name").alias("files")))
-
-
-def _running_or_empty(spark: SparkSession, root: str, name: str,
-                      schema: T.StructType) -> DataFrame:
-    commit_id = store.latest_commit(spark, root, RUNNING)
-    if commit_id is None:
-        return spark.createDataFrame([], schema)
-    return store.read_committed(spark, root, name, commit_id)
+    return _counts(spark, root, "reject_counts").groupBy("reject_reason").agg(
+        F.sum("lines").alias("lines"), F.countDistinct("file_name").alias("files"))
 
 
 def stream_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,9 @@ def test_any_batching_and_retry_gives_same_corpus(spark, log, expected, per_comm
     assert rows_of(ingest_store.snapshot_pairs(spark, root, cid), COLS) == expected
 
 
-def test_stream_equals_batch_across_restart(spark, log, expected):
+@pytest.mark.parametrize("compact_after", [1, 50])
+def test_stream_equals_batch_across_restart(spark, log, expected, compact_after, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_AFTER", compact_after)
     run = new_run_dir(spark, "t-stream")
     landing, root, ckpt = (os.path.join(run, p) for p in ("landing", "store", "ckpt"))
     names = sorted(r["file_name"] for r in log.select("file_name").distinct().collect())
@@ -59,7 +61,7 @@ def test_stream_equals_batch_across_restart(spark, log, expected):
         log.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
         if i == 0:
             ingest.run_ingest_stream(spark, landing, root, ckpt)
-    ingest.run_ingest_stream(spark, landing, root, ckpt)
+    ingest.run_ingest_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
     ingest.run_ingest_stream(spark, landing, root, ckpt)
     assert rows_of(ingest.stream_corpus(spark, root), COLS) == expected
     top = ingest.running_top_patterns(spark, root).orderBy("rank").collect()
