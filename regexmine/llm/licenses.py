@@ -1,7 +1,7 @@
 """Detect licence notices with ordered signature rules.
 
-A rule is a pattern over a text's words. Texts without any licence keyword are passed over;
-in the others a rule is tried only where its first word stands. Overlapping detections are
+A rule is a pattern over a text's words. One pattern made from all rules passes over the texts
+without a notice; in the others a rule is tried only where its first word stands. Overlapping detections are
 resolved by the rules' order: a detection inside a longer one of the same or a higher
 priority is dropped. All of it happens within a row, by built-in functions.
 """
@@ -83,10 +83,6 @@ OTHER = (
 )
 VERBS = ("licensed", "released", "distributed", "published", "provided", "available",
          "dedicated", "placed", "may", "must")
-# A text without any of these has no detection.
-KEYWORDS = (r"licen[sc]|cc0|cc[^0-9a-z]+(?:by|zero)|gpl|gfdl|[^a-z](?:mpl|epl|bsl|ofl|psf|isc)[^a-z]|cddl|eupl"
-            r"|apache|odbl|wtfpl|creative|commons|reserv|vorbehalten|réserv|public|copyright|train|bsd"
-            r"|mozilla|eclipse|expat|zlib|boost|artistic|postgresql|openssl|ssleay|font|python|mit[^a-z]+[0x]")
 # No pattern is longer.
 REACH_WORDS = 16
 
@@ -106,6 +102,26 @@ def rules() -> list[tuple[str, str, str, int]]:
     return made
 
 
+def _any_rule() -> str:
+    """One pattern for all rules: every form with all names and all versions."""
+    either = lambda patterns: "(?:" + "|".join(patterns) + ")"
+    names = either(name for names, _ in FAMILIES.values() for name in names)
+    versions = either(dict.fromkeys(version for _, version in FAMILIES.values()))
+    return either([form.replace("{name}", names).replace("{version}", versions) for form, *_ in FORMS]
+                  + [pattern for _, pattern, _ in OTHER])
+
+
+def _in_text(pattern: str) -> str:
+    """``pattern`` for whole words of a text that isn't split yet."""
+    spaced = pattern.replace(" ?", f"{BREAK[:-1]}*+").replace(" ", f"{BREAK}+")
+    return f"(?<!{LICENSE_WORD[:-1]}){spaced}(?!{LICENSE_WORD[:-1]})"
+
+
+# A place without the first has no detection, a text without the second no detection or base phrase.
+NOTICE_AHEAD = f"^{_any_rule()}(?: |$)"
+NOTICE_IN_TEXT = _in_text(f"(?:{'|'.join(BASE)}|{_any_rule()})")
+
+
 def _rule_map() -> Column:
     """First word -> its rules; one constant of the plan."""
     by_first: dict[str, list[Column]] = {}
@@ -127,7 +143,7 @@ def scan(docs: DataFrame) -> DataFrame:
     text = ascii_lower(F.coalesce("text", F.lit("")))
     df = docs.select("doc_id", text.alias("text")).select(
         "doc_id", F.regexp_count("text", F.lit(LICENSE_WORD)).cast("long").alias("n_words"),
-        F.when(F.col("text").rlike(KEYWORDS), F.array_remove(F.split("text", BREAK), "")).otherwise(
+        F.when(F.col("text").rlike(NOTICE_IN_TEXT), F.array_remove(F.split("text", BREAK), "")).otherwise(
             F.array().cast("array<string>")).alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when(
         (w == "cc") & (F.get("words", i + 1) == "by"), F.struct(i.alias("at"), F.lit("cc-by").alias("label")))
@@ -139,7 +155,7 @@ def scan(docs: DataFrame) -> DataFrame:
     begins = F.filter(F.transform("words", lambda w, i: F.when(
         F.array_contains(firsts, w), F.struct(i.alias("at"), w.alias("word"), F.array_join(
             F.slice("words", i + 1, REACH_WORDS), " ").alias("ahead")))),
-        lambda b: b.isNotNull() & b["ahead"].rlike(KEYWORDS))
+        lambda b: b.isNotNull() & b["ahead"].rlike(NOTICE_AHEAD))
     df = df.withColumns({"places": places, "begins": begins})
 
     def tried(b: Column) -> Column:

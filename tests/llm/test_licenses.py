@@ -53,3 +53,21 @@ def test_rules_are_many_and_run_without_python(spark):
     df = licenses.scan(spark.createDataFrame([], SCHEMA))
     assert df.count() == 0
     assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_notice_of_every_rule_is_found(spark):
+    """Each name in each form, as the whole text; and no rule's match is passed over."""
+    versions = ["0", "1", "2", "1 0", "1 1", "2 clause"]
+    notices = []
+    for label, (names, version) in licenses.FAMILIES.items():
+        number = next(v for v in versions if re.fullmatch(version, v)).replace(" ", ".")
+        for name in names:
+            plain = re.sub(r"\(\?:(\w+)\)\?", r"\1", name).replace(" ?", "-")
+            notices += [(label, text) for text in (
+                f"Released under the {plain}.", f"{plain.upper()} {number}", f"{plain} license",
+                f"Provided under the terms of the {plain} licence, version {number}")]
+    notices += [("public-domain", "Placed in the public domain"), ("copyright", "Copyright 2001"),
+                ("reserved", "Tous droits réservés"), ("no-ai", "may not be used to train")]
+    docs = spark.createDataFrame([(i, t, None) for i, (_, t) in enumerate(notices)], SCHEMA)
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan(docs).collect()}
+    assert [n for i, n in enumerate(notices) if n[0] not in got[i]] == []
