@@ -1,9 +1,9 @@
-"""Remove runs of lines that stood in an earlier document, found by winnowing.
+"""Remove runs of lines that stood in an earlier document.
 
-Every stretch of consecutive lines with at least STRETCH_WORDS words has a hash. Of the
-stretches that begin within WINDOW_WORDS words, only the one with the smallest hash is kept
-as a fingerprint. Two texts choose alike wherever they are equal, so a shared run of
-RUN_WORDS words always has a shared fingerprint, though few short lines are ever compared.
+From every line on, and up to every line, the shortest stretch of lines with at least
+RUN_WORDS words has a hash. Every line of a longer run lies in such a stretch within the run,
+so a run stood earlier exactly where its stretches did, in whichever documents those were.
+No two texts are ever compared.
 
 All of it is DataFrame operations. Only hashes of lines are shuffled, not their text, until
 the runs are cut out.
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from regexmine.llm.common import WORD, read
 from regexmine.session import work_dir
 
-STRETCH_WORDS = 40
-WINDOW_WORDS = 10
 # A run goes if it has at least this many words.
-RUN_WORDS = STRETCH_WORDS + WINDOW_WORDS
+RUN_WORDS = 50
 
 KEY = ["key_id", "key_text"]
 
@@ -41,62 +39,44 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
             .where(F.size("lines") > 0).dropDuplicates(KEY))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """(key, place, print): the chosen stretches and the line they begin at."""
-    rows = lines.select(*KEY, F.posexplode("lines").alias("place", "line")).select(
-        *KEY, "place", "line.hash", "line.words")
-    before = Window.partitionBy(*KEY).orderBy("place")
-    rows = rows.withColumn("at", F.sum("words").over(before) - F.col("words"))
-    ahead = Window.partitionBy(*KEY).orderBy("at").rangeBetween(0, STRETCH_WORDS - 1)
-    window = Window.partitionBy(*KEY).orderBy("at").rangeBetween(0, WINDOW_WORDS - 1)
-    rows = rows.withColumn("print", F.when(
-        F.sum("words").over(ahead) >= STRETCH_WORDS, F.xxhash64(F.collect_list("hash").over(ahead))))
-    best = F.min(F.when(F.col("print").isNotNull(),
-                        F.struct("print", (-F.col("place")).alias("back")))).over(window)
-    return (rows.select(*KEY, best.alias("best")).where("best is not null")
-            .select(*KEY, (-F.col("best.back")).alias("place"), "best.print").distinct())
+def _stretches(lines: DataFrame) -> DataFrame:
+    """(key, first, last, next, print): the shortest stretches from and up to every line.
+
+    ``next`` is the number of the line that follows, blank ones left out.
+    """
+    rows = lines.select(*KEY, F.explode("lines").alias("line")).select(*KEY, "line.*")
+    before = Window.partitionBy(*KEY).orderBy("number")
+    rows = rows.withColumn("next", F.coalesce(F.lead("number").over(before), F.col("number") + 1))
+    # Words are counted from the text's start: a line holds those from ``at`` to ``to`` - 1.
+    rows = rows.withColumn("to", F.sum("words").over(before)).withColumn("at", F.col("to") - F.col("words"))
+    ahead = Window.partitionBy(*KEY).orderBy("at").rangeBetween(0, RUN_WORDS - 1)
+    behind = Window.partitionBy(*KEY).orderBy("to").rangeBetween(1 - RUN_WORDS, 0)
+    stretch = lambda over: F.when(F.sum("words").over(over) >= RUN_WORDS, F.struct(
+        F.min("number").over(over).alias("first"), F.max("number").over(over).alias("last"),
+        F.max("next").over(over).alias("next"),
+        F.xxhash64(F.collect_list("hash").over(over)).alias("print")))
+    rows = rows.select(*KEY, stretch(ahead).alias("from"), stretch(behind).alias("upto"))
+    both = F.array_distinct(F.array_compact(F.array("from", "upto")))
+    return rows.select(*KEY, F.explode(both).alias("stretch")).select(*KEY, "stretch.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key_id, key_text, first, last): disjoint runs of line numbers that stood earlier.
 
-    A fingerprint is compared with its first occurrence only, never with all others, and
-    from there the match is extended line by line both ways. Where a third text repeats more
-    of the same run, that rest is found by its own fingerprints, so what stays of a run that
-    stood earlier has fewer than RUN_WORDS words. What is earlier is decided by ``doc_id``,
-    then by the place in the text.
+    These are all lines of every run of RUN_WORDS words or more that stood earlier, also
+    where several earlier texts hold different parts of it. What is earlier is decided by
+    ``doc_id``, then by the place in the text.
     """
     work_dir(docs.sparkSession)
-    lines = _line_hashes(docs).checkpoint()
-    prints = _fingerprints(lines)
-    place = F.struct(*KEY, "place")
-    firsts = (prints.groupBy("print").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    pairs = (prints.join(firsts, "print").where(place != F.col("first"))
-             .select(*KEY, F.col("first.key_id").alias("first_id"),
-                     F.col("first.key_text").alias("first_text"),
-                     (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    earlier = lines.select(F.col("key_id").alias("first_id"), F.col("key_text").alias("first_text"),
-                           F.col("lines.hash").alias("theirs"))
-    both = pairs.join(earlier, ["first_id", "first_text"]).join(lines, KEY)
-
-    start = F.greatest(F.lit(0), "shift")
-    end = F.least(F.size("lines"), F.size("theirs") + F.col("shift"))
-    differs = lambda i: F.col("lines")[i]["hash"] != F.col("theirs")[i - F.col("shift")]
-    both = both.withColumn("breaks", F.concat(
-        F.array(start - 1), F.filter(F.sequence(start, end - 1), differs), F.array(end)))
-    runs = both.select(*KEY, "lines", F.explode(F.filter(
-        F.transform(F.slice("breaks", 2, F.size("breaks")), lambda b, i: F.struct(
-            (F.col("breaks")[i] + 1).alias("a"), (b - 1).alias("b"))),
-        lambda r: r["b"] >= r["a"])).alias("run"))
-    words = F.aggregate(F.slice("lines", F.col("run.a") + 1, F.col("run.b") - F.col("run.a") + 1),
-                        F.lit(0), lambda n, x: n + x["words"])
-    runs = runs.where(words >= RUN_WORDS).select(
-        *KEY, F.col("lines")[F.col("run.a")]["number"].alias("first"),
-        F.col("lines")[F.col("run.b")]["number"].alias("last"))
-    # Overlapping runs become one.
+    stretches = _stretches(_line_hashes(docs)).checkpoint()
+    place = F.struct(*KEY, "first")
+    earliest = (stretches.groupBy("print").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+                .where("earliest < latest").drop("latest"))
+    runs = (stretches.join(earliest, "print").where(place != F.col("earliest"))
+            .select(*KEY, "first", "last", "next"))
+    # Runs that overlap or follow each other become one.
     order = Window.partitionBy(*KEY).orderBy("first", "last")
-    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("next").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(F.col("first") <= reach, 0).otherwise(1)
     return (runs.withColumn("new", new).withColumn("run", F.sum("new").over(order))
             .groupBy(*KEY, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -62,6 +62,19 @@ def test_only_repeats_go_and_no_run_of_fifty_words_stays(spark):
             assert left < 50
 
 
+def test_every_repeated_line_goes_after_partial_copies(spark):
+    """Earlier documents hold 45 words of a passage each, or the whole; no partner hides another."""
+    passage = [" ".join(f"p{i}x{j}" for j in range(5)) for i in range(20)]
+    texts = {i: "\n".join([f"own{i}", *passage[i:i + 9], f"end{i}"]) for i in range(12)}
+    texts |= {20: "\n".join(passage), 21: "\n".join(["new", *passage, "last"])}
+    texts |= {100 + d: t for d, t in made_texts().items()}
+    docs = spark.createDataFrame([(d, t, len(t), "x") for d, t in texts.items()], SCHEMA)
+    got = {(r.key_id, n) for r in lines.repeated_runs(docs).collect() for n in range(r.first, r.last + 1)}
+    filled = {(d, i) for d, t in texts.items() for i, x in enumerate(t.split("\n")) if x.strip()}
+    assert got & filled == {x[:2] for run in repeats(texts) for x in run}
+    assert {n for d, n in got if d == 21} == set(range(1, 21))
+
+
 def test_each_passage_stays_once(spark):
     passage = " ".join(f"p{i}" for i in range(55))
     long = "\n".join(f"a{i} b{i} c{i} d{i} e{i}" for i in range(30))
