@@ -29,6 +29,8 @@ from regexmine.session import work_dir
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+# Stands in the vocabulary as a whole, beside the byte sequences.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How the byte-level vocabulary splits text before it looks up tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,8 +44,8 @@ def encoder(ranks_file: bytes):
     import tiktoken
 
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
-    encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def cut(ids: bytes, size: int) -> list[tuple[int, int]]:

@@ -16,9 +16,7 @@ SCHEMA = "doc_id long, text string, length string"
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def made_texts():
