@@ -83,8 +83,6 @@ OTHER = (
 )
 VERBS = ("licensed", "released", "distributed", "published", "provided", "available",
          "dedicated", "placed", "may", "must")
-# No pattern is longer.
-REACH_WORDS = 16
 
 
 def rules() -> list[tuple[str, str, str, int]]:
@@ -102,6 +100,10 @@ def rules() -> list[tuple[str, str, str, int]]:
     return made
 
 
+# No rule's match is longer: a pattern has at least as many spaces as any of its matches.
+REACH_WORDS = 1 + max(pattern.count(" ") for _, _, pattern, _ in rules())
+
+
 def _any_rule() -> str:
     """One pattern for all rules: every form with all names and all versions."""
     either = lambda patterns: "(?:" + "|".join(patterns) + ")"

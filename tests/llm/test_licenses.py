@@ -71,3 +71,10 @@ def test_a_notice_of_every_rule_is_found(spark):
     docs = spark.createDataFrame([(i, t, None) for i, (_, t) in enumerate(notices)], SCHEMA)
     got = {r.doc_id: r.labels.split(",") for r in licenses.scan(docs).collect()}
     assert [n for i, n in enumerate(notices) if n[0] not in got[i]] == []
+
+
+def test_the_longest_notice_is_found_whole(spark):
+    notice = ("licensed to you under the terms of the creative commons attribution noncommercial "
+              "share alike license version 4 0")
+    r = licenses.scan(spark.createDataFrame([(1, notice, None)], SCHEMA)).first()
+    assert [d[:] for d in r.detections] == [("cc-by-nc-sa", 0, len(notice.split()), 0)] and r.score == 1.0
