@@ -24,6 +24,9 @@ from regexmine.llm.common import read
 # Positions that each mask keeps; the positions between them are ignored.
 MASKS = ((0, 1, 2, 4, 6), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 3, 4))
 SPAN = 7
+# Items too short for the masks count if all their words stand in a text as they are; one or two
+# words are no passage.
+SHORT_WORDS = 3
 # An overlap counts from this many words on (or the whole item, if that is shorter) ...
 MIN_WORDS = 13
 # ... and if at least this share of its words is equal.
@@ -62,13 +65,16 @@ class Items:
         self.names, self.ids, self.vocabulary = [], [], {}
         for name, text in rows:
             words = words_of(text)
-            if len(words) >= SPAN:
+            if len(words) >= SHORT_WORDS:
                 self.names.append(name)
                 self.ids.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
                                           for w in words], np.uint64))
-        self.tables = []
+        self.tables, self.short = [], {}
+        for k, own in enumerate(self.ids):
+            if len(own) < SPAN:
+                self.short.setdefault(len(own), {}).setdefault(tuple(own.tolist()), []).append(k)
         for mask in MASKS:
-            found = [seeds(i, mask, np.arange(len(i) - SPAN + 1)) for i in self.ids] or [np.zeros(0, np.uint64)]
+            found = [seeds(i, mask, np.arange(max(0, len(i) - SPAN + 1))) for i in self.ids] or [np.zeros(0, np.uint64)]
             hashes = np.concatenate(found)
             order = np.argsort(hashes, kind="stable")
             owner = np.repeat(np.arange(len(self.ids)), [len(f) for f in found][:len(self.ids)])
@@ -78,9 +84,12 @@ class Items:
     def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item, first word, words, equal words) of the longest overlap with each item."""
         words = words_of(text)
-        if len(words) < SPAN or not self.ids:
+        if len(words) < SHORT_WORDS or not self.ids:
             return []
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
+        whole = self._short_items(ids)
+        if len(words) < SPAN:
+            return whole
         hits, known, n = set(), ids > 0, len(ids) - SPAN + 1
         for mask, (hashes, owner, place) in zip(MASKS, self.tables):
             # A word that no item has can't stand under the mask of a shared seed.
@@ -98,7 +107,17 @@ class Items:
             first, size, equal = self._overlap(ids, self.ids[item], shift)
             if size >= min(self.min_words, len(self.ids[item])):
                 best[item] = max(best.get(item, (0, 0, 0)), (size, -first, equal))
-        return [(i, -first, size, equal) for i, (size, first, equal) in sorted(best.items())]
+        return sorted(whole + [(i, -first, size, equal) for i, (size, first, equal) in best.items()])
+
+    def _short_items(self, ids: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The first place of every item of fewer than SPAN words."""
+        found = {}
+        for size, items in self.short.items():
+            known = np.convolve(ids > 0, np.ones(size, np.int64), "valid") if len(ids) >= size else ids[:0]
+            for at in (known == size).nonzero()[0].tolist():
+                for item in items.get(tuple(ids[at:at + size].tolist()), ()):
+                    found.setdefault(item, (item, at, size, size))
+        return list(found.values())
 
     def _overlap(self, ids, item, shift):
         """(first word, words, equal words) of the longest stretch on one alignment whose
@@ -120,8 +139,16 @@ def _blocks(benchmark: DataFrame, min_words: int, similarity: float):
     n = math.ceil(size / BLOCK_CHARS)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()
+        # Plain arrays: executors don't need this library to read them.
         yield benchmark.sparkSession.sparkContext.broadcast(
-            Items(sorted(map(tuple, rows), key=str), min_words, similarity))
+            vars(Items(sorted(map(tuple, rows), key=str), min_words, similarity)))
+
+
+def _items(block) -> Items:
+    """The items of a broadcast block."""
+    items = Items.__new__(Items)
+    vars(items).update(block.value)
+    return items
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS,
@@ -130,16 +157,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
 
     ``first_word`` (from 0), ``n_words`` and ``n_equal`` describe the longest overlap in
     the document's words. Case and punctuation don't count. NULL and empty texts never
-    match; items of fewer than seven words are too short to prove a copy and are left
-    out; a repeated document or item reports each of its rows once per distinct item.
+    match; an item of three to six words counts if it stands there word for word, a shorter
+    one never; a repeated document or item reports each of its rows once per distinct item.
     """
 
     def search(block):
         def run(batches):
+            items = _items(block)
             for batch in batches:
-                rows = [(d, block.value.names[i], *rest)
+                rows = [(d, items.names[i], *rest)
                         for d, t in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for i, *rest in block.value.matches(t.as_py())]
+                        for i, *rest in items.matches(t.as_py())]
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns],
@@ -158,8 +186,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
 
     def keep(block, at):
         def run(batches):
+            items = _items(block)
             for batch in batches:
-                yield batch.filter(pa.array([not block.value.matches(t.as_py())
+                yield batch.filter(pa.array([not items.matches(t.as_py())
                                              for t in batch.column(at)], pa.bool_()))
         return run
 

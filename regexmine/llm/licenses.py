@@ -74,7 +74,7 @@ OTHER = (
     ("public-domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain", 1),
     ("public-domain", "public domain", 3),
     ("copyright", "copyright (?:c )?(?:19|20)[0-9]{2}", 1),
-    ("copyright", "copyright c ", 3),
+    ("copyright", "copyright c", 3),
     ("reserved", "all rights reserved", 2),
     ("reserved", "alle rechte vorbehalten", 2),
     ("reserved", "tous droits réservés", 2),

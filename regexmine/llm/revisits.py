@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regexmine.llm.common import let
 from regexmine.session import work_dir
 
 # Headers that describe the stored body or one connection; a revisit doesn't change them.
@@ -34,7 +35,8 @@ def resolve(records: DataFrame) -> DataFrame:
     none to compare) or ``orphan`` (no earlier response); only a resolved revisit has
     ``response_id`` and merged ``headers``. ETags are compared without their weakness mark;
     Last-Modified counts where either side has no ETag. A response of the same instant is
-    earlier; of several, the one with the largest id. Header names are lower case. Records
+    earlier; of several, the one with the largest id. Header names are lower case;
+    values of names that differ only in case are joined by commas. Records
     without URL or time are orphans; kinds other than ``response`` and ``revisit`` are ignored.
 
     Captures are sorted over the cluster by URL and time. A URL with very many captures spans
@@ -43,9 +45,11 @@ def resolve(records: DataFrame) -> DataFrame:
     spark = records.sparkSession
     work_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lower = F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    entries = F.transform(F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
+                          lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    lower = let(entries, lambda es: let(F.array_distinct(es["key"]), lambda names: F.map_from_arrays(
+        names, F.transform(names, lambda name: F.array_join(F.array_sort(F.array_distinct(
+            F.filter(es, lambda e: e["key"] == name)["value"])), ", ")))))
     order = ["captured_at", "revisit", "record_id"]
     line = (records.where(F.col("kind").isin("response", "revisit"))
             .select("record_id", F.when(F.col("captured_at").isNotNull(), canonical_url("url")).alias("page"),

@@ -64,16 +64,16 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``."""
+    """(doc_id, text_key, fp) for every row of ``docs``; ``text_key`` is a hash of the text."""
 
     def run(batches):
         for batch in batches:
-            fps = [fingerprint(t.as_py(), words_per_shingle) for t in batch.column(1)]
+            fps = [fingerprint(t.as_py(), words_per_shingle) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(fps, pa.int64())], names=["doc_id", "fp"])
+                [batch.column(0), batch.column(1), pa.array(fps, pa.int64())], names=["doc_id", "text_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                       "text").mapInArrow(run, "doc_id long, text_key long, fp long")
 
 
 class Links:
@@ -216,6 +216,16 @@ def _block(c: str, block: tuple[int, int]):
     return F.shiftrightunsigned(F.col(c), first).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
 
 
+def _components(marked: DataFrame, radius: int) -> DataFrame:
+    """(fp, component_id) of all fingerprints of ``marked`` (doc_id, fp, ...)."""
+    firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_links(firsts.select("fp"), radius))
+    grouped = (firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+               .withColumn("root", F.coalesce("root", "fp")))
+    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return grouped.join(names, "root").select("fp", "component_id")
+
+
 def near_duplicates(docs: DataFrame, radius: int = RADIUS,
                     words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -228,23 +238,33 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS,
     """
     work_dir(docs.sparkSession)
     marked = fingerprints(docs, words_per_shingle).checkpoint()
-    firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(firsts.select("fp"), radius))
-    grouped = (firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-               .withColumn("root", F.coalesce("root", "fp")))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select(
+    return marked.join(_components(marked, radius), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The row with the smallest ``doc_id`` of every near-duplicate component of ``docs``.
+    """One row of every near-duplicate component of ``docs``: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` can't be the first of others and stay.
+    A NULL ``doc_id`` counts as the largest. Rows that share a ``doc_id`` are judged by their own
+    texts, and of rows that repeat both, one stays.
     """
-    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    work_dir(docs.sparkSession)
+    key = ["_id", "_text"]
+    docs_keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
+                                   "_text": F.xxhash64("text")})
+    marked = fingerprints(docs_keyed.select(F.col("_id").alias("doc_id"), "text")).checkpoint()
+    named = marked.join(_components(marked, RADIUS), "fp").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "component_id")
+    # Several texts under the smallest id of one component: the first by hash stays.
+    first = named.where("_id = component_id")
+    namesakes = (first.groupBy("component_id").agg(F.min("_text").alias("low"), F.max("_text").alias("high"))
+                 .where("low < high").select("component_id", "low"))
+    later = (named.where("_id <> component_id").select(key).unionByName(
+        first.join(namesakes, "component_id").where("_text <> low").select(key)).distinct())
+    left = docs_keyed.join(later, key, "left_anti")
+    repeated = first.groupBy(key).count().where("count > 1").select(key)
+    once = left.join(repeated, key, "left_semi").dropDuplicates(key)
+    return left.join(repeated, key, "left_anti").unionByName(once).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

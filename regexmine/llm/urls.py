@@ -22,8 +22,8 @@ BAD_HOSTS = "casino|bets|pills|adult|spam"
 
 # Named children of a node; with more of them they become a wildcard.
 MAX_BRANCHES = 30
-# Levels of the tree; what lies deeper is one wildcard.
-DEPTH = 6
+# Levels of the tree between two checkpoints.
+LEVELS = 6
 # Two shares closer than this many standard errors count as alike.
 ALIKE = 1.96
 # Every template starts with one imagined page that is bad to this degree.
@@ -52,9 +52,8 @@ def rule_for(rules, host: Column, path: Column) -> Column:
 def templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, shape, ...) with ``template``: the shape with varying segments as ``*``."""
     segments = F.filter(F.split("shape", "/"), lambda s: s != "")
-    deep = F.when(F.size(segments) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    paths = paths.withColumn("segments", F.concat(F.slice(segments, 1, DEPTH), deep)).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    paths = paths.withColumn("segments", segments).withColumn("template", F.lit("")).checkpoint()
+    for level in range(paths.agg(F.max(F.size("segments"))).first()[0] or 0):
         here = F.get("segments", F.lit(level))
         wide = (paths.where(here.isNotNull()).select("host", "template", here.alias("name")).distinct()
                 .groupBy("host", "template").count().where(F.col("count") > MAX_BRANCHES)
@@ -62,6 +61,8 @@ def templates(paths: DataFrame) -> DataFrame:
         paths = paths.join(wide, ["host", "template"], "left").withColumn(
             "template", F.concat("template", F.when(here.isNull(), "").otherwise(
                 F.concat(F.lit("/"), F.coalesce("any", here))))).drop("any")
+        if level % LEVELS == LEVELS - 1:
+            paths = paths.checkpoint()
     return paths.drop("segments")
 
 

@@ -1,5 +1,6 @@
 """Planted benchmark passages, exact and with replaced words, and texts without any."""
 
+import pickle
 import random
 
 from regexmine.llm import decontaminate as dc
@@ -74,3 +75,17 @@ def test_benchmark_blocks_give_the_same_matches(spark, monkeypatch):
     monkeypatch.setattr(dc, "BLOCK_CHARS", 1000)
     assert sorted(dc.find_leaks(docs, benchmark).collect()) == whole
     assert {(r.doc_id, r.item_id) for r in whole} >= {(i, i) for i in range(len(items))}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "So, who wrote the Origin of Species? Nobody knows.", "x"),
+                                  (2, "who wrote the origin of all species", "x"), (3, "Of Species", "x")], DOCS)
+    benchmark = spark.createDataFrame([(5, "Who wrote the origin of species"), (6, "nobody knows"), (7, "")],
+                                      "item_id long, text string")
+    assert [tuple(r) for r in dc.find_leaks(docs, benchmark).collect()] == [(1, 5, 1, 6, 6)]
+
+
+def test_broadcast_items_need_no_library_to_read(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string")
+    block, = dc._blocks(benchmark, 13, 0.8)
+    assert b"regexmine" not in pickle.dumps(block.value)

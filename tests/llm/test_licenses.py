@@ -67,7 +67,12 @@ def test_a_notice_of_every_rule_is_found(spark):
                 f"Released under the {plain}.", f"{plain.upper()} {number}", f"{plain} license",
                 f"Provided under the terms of the {plain} licence, version {number}")]
     notices += [("public-domain", "Placed in the public domain"), ("copyright", "Copyright 2001"),
-                ("reserved", "Tous droits réservés"), ("no-ai", "may not be used to train")]
+                ("reserved", "Tous droits réservés"), ("no-ai", "may not be used to train"),
+                ("copyright", "Copyright (c) Acme Corp")]
+    for label, pattern, _ in licenses.OTHER:
+        plain = re.sub(r"\(\?:([^|)]*)[^)]*\)\??", r"\1", pattern).replace("[0-9]{2}", "99")
+        assert re.fullmatch(pattern, plain)
+        notices.append((label, plain))
     docs = spark.createDataFrame([(i, t, None) for i, (_, t) in enumerate(notices)], SCHEMA)
     got = {r.doc_id: r.labels.split(",") for r in licenses.scan(docs).collect()}
     assert [n for i, n in enumerate(notices) if n[0] not in got[i]] == []

@@ -48,3 +48,11 @@ def test_headers_merge_and_odd_records_are_orphans(spark):
     assert {k: r.status for k, r in got.items()} == {2: "resolved", 3: "orphan", 4: "orphan"}
     assert got[2].headers == {"etag": "1", "content-type": "text/html", "expires": "now", "age": "3"}
     assert revisits.resolve(docs.limit(0)).count() == 0
+
+
+def test_header_names_that_differ_in_case_are_one(spark):
+    t = datetime(2024, 1, 1)
+    headers = {"Set-Cookie": "a=1", "set-cookie": "b=2", "ETAG": "x"}
+    rows = [(1, "http://a.org/", t, "response", headers, None), (2, "http://a.org", t, "revisit", {"etag": "x"}, None)]
+    row, = revisits.resolve(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert row.status == "resolved" and row.headers["set-cookie"] == "a=1, b=2"

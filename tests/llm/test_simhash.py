@@ -93,3 +93,13 @@ def test_empty_tables_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b", "x"), (3, "a b", "y"), (None, "zz", "")], SCHEMA)
     got = sorted((str(r.doc_id), str(r.component_id)) for r in simhash.near_duplicates(docs).collect())
     assert got == [("3", "3"), ("None", "3"), ("None", "None")]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base = " ".join(f"word{i}" for i in range(200))
+    clean = " ".join(f"other{i}" for i in range(200))
+    rows = [(1, base), (2, base + " more"), (2, clean), (3, clean + " x"), (4, "own text"), (4, "own text"),
+            (None, base), (None, "lost and alone")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, base), (2, clean), (4, "own text"), (None, "lost and alone")], key=str)
