@@ -30,6 +30,7 @@ OUTCOME_FIELDS = [
 OUTCOME_COLS = [f.name for f in OUTCOME_FIELDS]
 
 cloudpickle.register_pickle_by_value(engine_lib)
+cloudpickle.register_pickle_by_value(engine_lib.dialects)
 
 
 def _arrow_evaluator(engines, time_limit_s, use_flags):
