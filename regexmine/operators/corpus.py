@@ -24,15 +24,18 @@ PAIR_KEY = ["pattern", "flags", "subject"]
 def pattern_counts(execs: DataFrame) -> DataFrame:
     """(pattern, flags, pattern_hash, count): executions per pattern with the
     SHA-512 of the pattern text."""
-    counted = execs.groupBy(*PATTERN_KEY).agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(*PATTERN_KEY, C.sha512_bytes("pattern").alias("pattern_hash"), "count")
+    return with_hash(pattern_view(execs), "pattern")
 
 
 def subject_counts(execs: DataFrame) -> DataFrame:
     """(pattern, flags, subject, subject_hash, count): executions per pair with
     the SHA-512 of the subject text."""
-    counted = execs.groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(*PAIR_KEY, C.sha512_bytes("subject").alias("subject_hash"), "count")
+    return with_hash(subject_view(execs), "subject")
+
+
+def with_hash(counts: DataFrame, text: str) -> DataFrame:
+    """``counts`` with the SHA-512 of one of its texts before the count."""
+    return counts.select(*counts.columns[:-1], C.sha512_bytes(text).alias(f"{text}_hash"), "count")
 
 
 def pattern_view(execs: DataFrame) -> DataFrame:

@@ -21,10 +21,14 @@ Line statuses:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regexmine.functions import columns as C
+from regexmine.functions.sizing import small
+from regexmine.session import work_dir
 
 # Prefix every regex-call record starts with (the three call sites share it).
 RECORD_PREFIX = "RegExp"
@@ -97,21 +101,22 @@ def classify(lines: DataFrame) -> DataFrame:
     df = with_fields(lines)
     pattern_ok = C.is_padded_base64("pattern_base64")
     subject_ok = F.col("subject_base64").isNull() | C.is_padded_base64("subject_base64")
-    decodable = (F.col("n_fields") == 4) & F.col("pattern_base64").isNotNull() & pattern_ok \
-        & subject_ok & F.col("subject_base64").isNotNull()
+    decodable = (F.col("n_fields") == 4) & F.col("pattern_base64").isNotNull() & pattern_ok & subject_ok
     df = (df
           .withColumn("pattern_bytes", F.when(decodable, C.base64_decode("pattern_base64")))
           .withColumn("subject_bytes", F.when(decodable, C.base64_decode("subject_base64"))))
+    def stray(payload):
+        """Bytes that are no text, and not for an encoded surrogate or overlong form either."""
+        return ~C.utf8_is_valid(payload) & ~C.has_surrogate_or_overlong(payload)
+
     both_valid = C.utf8_is_valid("pattern_bytes") & C.utf8_is_valid("subject_bytes")
-    silently_bad = C.has_surrogate_or_overlong("pattern_bytes") \
-        | C.has_surrogate_or_overlong("subject_bytes")
+    no_text = stray("pattern_bytes") | F.coalesce(stray("subject_bytes"), F.lit(False))
     status = (F.when(F.col("n_fields") != 4, F.lit("field_count"))
               .when(F.col("pattern_base64").isNull(), F.lit("no_pattern"))
               .when(~(pattern_ok & subject_ok), F.lit("bad_base64"))
-              .when(F.col("subject_base64").isNull(), F.lit(DROPPED))
               .when(both_valid, F.lit(EXECUTION))
-              .when(silently_bad, F.lit(DROPPED))
-              .otherwise(F.lit("invalid_utf8")))
+              .when(no_text, F.lit("invalid_utf8"))
+              .otherwise(F.lit(DROPPED)))
     is_exec = status == EXECUTION
     df = (df
           .withColumn("status", status)
@@ -176,6 +181,63 @@ def executions(log: DataFrame, extra: tuple[str, ...] = ("source",)) -> DataFram
             .select(*LINE_KEY, *extra, "pattern", "subject", "flags"))
 
 
+def repeated_blocks(log: DataFrame) -> DataFrame:
+    """(file_name, first_line, last_line, copies): stretches of lines that are there several times.
+
+    Only file names and line numbers are read and shuffled. A block that was shipped again is one
+    row, however long it is.
+    """
+    copies = log.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    order = Window.partitionBy("file_name", "copies").orderBy("line_no")
+    return (copies.withColumn("block", F.col("line_no") - F.row_number().over(order))
+            .groupBy("file_name", "copies", "block")
+            .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+            .select("file_name", "first_line", "last_line", "copies"))
+
+
+def plain_record(value="value") -> Column:
+    """A candidate line without its source, equal for all lines of one pattern, subject and flags.
+
+    Base64 text can end in spare bits that decoding ignores; only then is a payload encoded anew.
+    """
+    record = F.substring(C.col(value), F.instr(value, F.lit(",")) + 1, F.length(value))
+    fields = F.split(record, ",", -1)
+
+    def payload(field: Column) -> Column:
+        return F.coalesce(F.regexp_replace(F.base64(C.base64_decode(field)), r"\s", ""), field)
+
+    return F.when(record.rlike("=,") & record.rlike("[^AQgw=]==,|[^=AEIMQUYcgkosw048]=,"), F.concat_ws(
+        ",", F.transform(fields, lambda f, i: F.when((i < 2) & C.is_padded_base64(f), payload(f)).otherwise(f)))).otherwise(record)
+
+
+def count_executions(log: DataFrame, key: list[str]) -> DataFrame:
+    """(*key, count): distinct lines of clean executions per ``key``, any of file_name, source,
+    pattern, flags and subject.
+
+    Lines are counted where they are read, with all their copies, and a line that is there k times
+    counts a k-th each time. So the only text that is shuffled is what is counted, once per task.
+    Weights are whole numbers, parts of the copies' common multiple. Where the subject counts too,
+    whole records are counted and each distinct one is decoded once; else lines are decoded first.
+    """
+    work_dir(log.sparkSession)
+    blocks = repeated_blocks(log).withColumnRenamed("file_name", "of_file").checkpoint()
+    whole = math.lcm(*blocks.agg(F.collect_set("copies")).first()[0])
+    lines, weight = log.filter(is_candidate()).select(*LINE_KEY, "value"), F.lit(1)
+    if whole > 1:
+        lines = lines.join(small(blocks), (F.col("file_name") == F.col("of_file"))
+                           & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left")
+        weight = F.coalesce(F.expr(f"{whole} div copies"), F.lit(whole))
+    weight = weight.cast("long" if whole < 1 << 20 else "decimal(38,0)")
+    count = F.call_function("div", F.sum("weight"), F.lit(whole)).cast("long").alias("count")
+    of = [k for k in key if k == "file_name"]
+    if set(key) - set(of) != {"pattern", "flags", "subject"}:
+        rows = classify(lines.select(*of, "value", weight.alias("weight"))).filter(F.col("status") == EXECUTION)
+        return rows.groupBy(*key).agg(count)
+    records = (lines.select(*of, F.concat(F.lit(","), plain_record()).alias("value"), weight.alias("weight"))
+               .groupBy(*of, "value").agg(count))
+    return classify(records).filter(F.col("status") == EXECUTION).select(*key, "count")
+
+
 def log_rejects(log: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Quarantined candidate lines with the first reason that applies.
 

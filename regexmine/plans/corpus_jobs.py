@@ -33,8 +33,7 @@ def pattern_id(pattern="pattern", flags="flags"):
 def build_corpus(spark: SparkSession, log: DataFrame, root: str) -> str:
     """Turn a whole log into a committed corpus snapshot; returns the commit id."""
     commit_id = store.new_commit_id()
-    execs = logs.executions(log, extra=())
-    pairs = corpus_ops.subject_counts(execs)
+    pairs = corpus_ops.with_hash(logs.count_executions(log, corpus_ops.PAIR_KEY), "subject")
     subjects = pairs.select(
         C.content_id(pattern_id(), "subject").alias("subject_id"),
         pattern_id().alias("pattern_id"),

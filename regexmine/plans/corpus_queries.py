@@ -17,33 +17,33 @@ from regexmine.sources import tables
 SPLIT_AT = dt.datetime(2026, 9, 21, tzinfo=dt.timezone.utc)
 
 
-def _execs(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    return logs.executions(tables.regex_log(spark, data_dir), extra=extra)
+def _counts(spark: SparkSession, data_dir: str, key: list[str]) -> DataFrame:
+    return logs.count_executions(tables.regex_log(spark, data_dir), key)
 
 
 def pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executions per pattern with the SHA-512 of its text."""
-    return corpus.pattern_counts(_execs(spark, data_dir))
+    return corpus.with_hash(_counts(spark, data_dir, corpus.PATTERN_KEY), "pattern")
 
 
 def subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executions per pattern/subject pair with the SHA-512 of the subject."""
-    return corpus.subject_counts(_execs(spark, data_dir))
+    return corpus.with_hash(_counts(spark, data_dir, corpus.PAIR_KEY), "subject")
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patterns and distinct pairs in the corpus."""
-    return corpus.corpus_stats(corpus.subject_view(_execs(spark, data_dir)))
+    return corpus.corpus_stats(_counts(spark, data_dir, corpus.PAIR_KEY))
 
 
 def pattern_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pattern with its flags and execution count."""
-    return corpus.pattern_view(_execs(spark, data_dir))
+    return _counts(spark, data_dir, corpus.PATTERN_KEY)
 
 
 def subject_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pattern/subject pair with its execution count."""
-    return corpus.subject_view(_execs(spark, data_dir))
+    return _counts(spark, data_dir, corpus.PAIR_KEY)
 
 
 def _split_counts(spark: SparkSession, data_dir: str, key: list[str],
@@ -53,8 +53,7 @@ def _split_counts(spark: SparkSession, data_dir: str, key: list[str],
     batch). Executions are counted per file first, so the join to the file
     manifest carries one row per (file, key) rather than one per log line,
     and both sides come from one pass over the log."""
-    execs = _execs(spark, data_dir, extra=())
-    per_file = execs.groupBy("file_name", *key).agg(F.count(F.lit(1)).alias("count"))
+    per_file = _counts(spark, data_dir, ["file_name", *key])
     arrived = (tables.log_files(spark, data_dir).groupBy("file_name")
                .agg(F.min("arrived_at").alias("arrived_at")))
     tagged = per_file.join(arrived, "file_name", "left").withColumn(

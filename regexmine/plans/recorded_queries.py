@@ -93,7 +93,7 @@ def text_shrink(spark: SparkSession, data_dir: str, width: int = 80) -> DataFram
 
 
 def _corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.subject_view(logs.executions(tables.regex_log(spark, data_dir), extra=()))
+    return logs.count_executions(tables.regex_log(spark, data_dir), corpus.PAIR_KEY)
 
 
 def baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

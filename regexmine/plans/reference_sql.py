@@ -76,14 +76,12 @@ reasons AS (
     CASE WHEN len(c.f) <> 4 THEN 'field_count'
          WHEN b.p64 IS NULL THEN 'no_pattern'
          WHEN NOT (b.p_ok AND b.s_ok) THEN 'bad_base64'
-         WHEN b.s64 IS NULL THEN NULL
-         WHEN t.pattern IS NOT NULL AND t.subject IS NOT NULL THEN NULL
-         WHEN regexp_matches(hex(t.pattern_bytes) || hex(t.subject_bytes),
-                             '^(..)*(ED[AB]|E0[89])') THEN NULL
-         ELSE 'invalid_utf8' END AS reject_reason
+         WHEN EXISTS (FROM unnest([b.p64, b.s64]) p(x) WHERE x IS NOT NULL
+                      AND try(decode(from_base64(x))) IS NULL
+                      AND NOT regexp_matches(hex(try(from_base64(x))), '^(..)*(ED[AB]|E0[89])'))
+         THEN 'invalid_utf8' END AS reject_reason
   FROM cand c
-  LEFT JOIN b64 b USING (file_name, line_no)
-  LEFT JOIN texts t USING (file_name, line_no))
+  LEFT JOIN b64 b USING (file_name, line_no))
 SELECT file_name, line_no, value, reject_reason FROM reasons WHERE reject_reason IS NOT NULL"""
 
 TOP_PATTERNS_SQL = EXECUTIONS_CTE + """,

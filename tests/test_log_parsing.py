@@ -28,6 +28,8 @@ CASES = [
     ("RegExp::Exec,YSs=,YWFh,,x", "field_count"),
     ("RegExp::Exec,YSs=,YWFh,gRegExp::Exec,YSs=,YWFh,", "field_count"),
     ("RegExp::Exec,YSs=,%s," % b64("tab\there\nnewline 😀".encode()), "execution"),
+    ("RegExp::Exec,/w==,,", "invalid_utf8"),
+    ("RegExp::Exec,/w==,7aCA,", "invalid_utf8"),
 ]
 NOT_RECORDS = ["", "went to: x", "RegExp::Exec,YSs=", " RegExp::Exec,YSs=,YWFh,",
                "regexp::exec,YSs=,YWFh,"]
@@ -97,3 +99,18 @@ def test_accounting_law(spark, small_dir):
                                       tables.log_files(spark, small_dir)).collect()
     for r in stats:
         assert r["executions"] + r["rejects"] + r["dropped"] == r["candidates"]
+
+
+def test_counts_take_a_reshipped_line_once(spark, log):
+    """Blocks there two, three and five times, over a plain count of distinct lines."""
+    lines = [("f2", i, CASES[i % 5][0]) for i in range(1, 60)]
+    # "YSt=" and "YW==" end in spare bits and mean "a+" and "a".
+    lines += [("f3", 1, "RegExp::Exec,YSt=,YW==,g"), ("f3", 2, "RegExp::Exec,YSs=,YQ==,g"), ("f3", 3, "RegExp::Exec,YSs=,YR==,g")]
+    again = lines[10:30] + lines[20:30] + lines[40:41] * 4 + lines[50:55]
+    made = log.unionByName(spark.createDataFrame(lines + again, log.schema))
+    assert {tuple(r)[1:] for r in logs.repeated_blocks(made).filter("file_name = 'f2'").collect()} == {
+        (11, 20, 2), (21, 30, 3), (41, 41, 5), (51, 55, 2)}
+    for key in (corpus.PATTERN_KEY, corpus.PAIR_KEY, ["file_name", "source"]):
+        expected = logs.executions(made).groupBy(*key).count().collect()
+        assert sorted(map(tuple, logs.count_executions(made, key).collect())) == sorted(map(tuple, expected))
+    assert logs.count_executions(log.limit(0), ["pattern"]).count() == 0
