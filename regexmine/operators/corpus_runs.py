@@ -83,3 +83,19 @@ def traffic_cost(outcomes: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum(F.col("count") * F.col("a.duration_us")).alias("a_us"),
         F.sum(F.col("count") * F.col("b.duration_us")).alias("b_us"))
     return costs.withColumn("ratio", F.when(F.col("a_us") != 0, F.col("b_us") / F.col("a_us")))
+
+
+def time_growth(outcomes: DataFrame) -> DataFrame:
+    """(engine_id, pattern, flags, cases, timeouts, max_us, growth): how evaluation time follows
+    subject length.
+
+    ``growth`` is the slope of log time over log length: about 1 is linear, 2 quadratic. It tells
+    patterns that blow up from those that only met long text. Patterns whose subjects all have one
+    length have no slope and are left out.
+    """
+    size, time = F.length("subject"), F.greatest(F.col("duration_us"), F.lit(1))
+    return (outcomes.groupBy("engine_id", *corpus.PATTERN_KEY).agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("error") == "timeout").alias("timeouts"),
+        F.max("duration_us").alias("max_us"), F.round(F.regr_slope(F.ln(time), F.ln(size)), 4).alias("growth"),
+        (F.min(size) < F.max(size)).alias("varied"))
+        .filter("varied").drop("varied"))

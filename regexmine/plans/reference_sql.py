@@ -475,3 +475,21 @@ steps AS (
   FROM landed)
 SELECT file_name, previous + 1 AS first_lost, line - 1 AS last_lost, line - previous - 1 AS lines
 FROM steps WHERE line > previous + 1"""
+
+TIME_GROWTH_SQL = EXECUTIONS_CTE + """,
+latest AS (
+  SELECT r.engine_id, e.pattern, e.flags, e.subject,
+         arg_max({'us': r.duration_us, 'error': r.error}, (r.started_at, r.file_name, r.line_no)) AS r
+  FROM corpus_runs r JOIN execs e USING (file_name, line_no) GROUP BY ALL)
+SELECT engine_id, pattern, flags, count(*)::BIGINT AS cases,
+       (count(*) FILTER (r.error = 'timeout'))::BIGINT AS timeouts, max(r.us) AS max_us,
+       round(regr_slope(ln(greatest(r.us, 1)), ln(length(subject))), 4) AS growth
+FROM latest GROUP BY ALL HAVING min(length(subject)) < max(length(subject))"""
+
+PATTERN_SITES_SQL = EXECUTIONS_CTE + """,
+visits AS (SELECT file_name, line_no, substr(value, 10) AS site FROM lines WHERE starts_with(value, 'went to: ')),
+runs AS (SELECT e.pattern, e.flags, v.site, count(*) AS n FROM execs e
+         ASOF LEFT JOIN visits v ON e.file_name = v.file_name AND e.line_no < v.line_no GROUP BY ALL)
+SELECT pattern, flags, sum(n)::BIGINT AS executions, count(site)::BIGINT AS sites,
+       coalesce(max(n) FILTER (site IS NOT NULL), 0)::BIGINT AS busiest
+FROM runs GROUP BY pattern, flags"""

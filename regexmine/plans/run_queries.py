@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regexmine.operators import corpus, corpus_runs, logs, pieces
+from regexmine.operators import corpus, corpus_runs, crawl, features, logs, pieces
 from regexmine.plans import store
 from regexmine.session import new_run_dir
 from regexmine.sources import tables
@@ -50,3 +50,27 @@ def traffic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of text logs that never reached storage, to be shipped again."""
     return pieces.lost_lines(tables.log_pieces(spark, data_dir))
+
+
+def time_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine release, patterns whose time explodes with subject length."""
+    return corpus_runs.time_growth(corpus_runs.latest_outcomes(
+        tables.corpus_runs(spark, data_dir), _executions(spark, data_dir), ("error", "duration_us")))
+
+
+def pattern_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many crawled sites each pattern ran."""
+    return crawl.pattern_sites(tables.regex_log(spark, data_dir))
+
+
+def crawler_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every two crawler machines both found, from one stored summary per log file."""
+    root = new_run_dir(spark, "crawler_overlap")
+    commit_id = store.write_snapshot(spark, root, "summaries", {
+        "cases": crawl.case_sketches(tables.regex_log(spark, data_dir))})
+    return crawl.crawler_overlap(store.read_committed(spark, root, "cases", commit_id), tables.log_files(spark, data_dir))
+
+
+def feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many real patterns use each regex feature, and how often these run."""
+    return features.feature_usage(logs.count_executions(tables.regex_log(spark, data_dir), corpus.PATTERN_KEY))
