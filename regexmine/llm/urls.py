@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regexmine.llm.common import ascii_lower, read
+from regexmine.llm.common import ascii_lower, let, read
 from regexmine.session import work_dir
 
 # (host and path, verdict). A rule holds for subdomains too; the longest one that fits wins.
@@ -31,6 +31,22 @@ PRIOR = 0.2
 MAX_BAD_SHARE = 0.5
 
 
+# A page's own text is bad if it has fewer words, more symbols a word, or fewer different words a word.
+MIN_WORDS = 50
+MAX_SYMBOLS = 0.1
+MIN_VARIETY = 0.3
+
+
+def bad_text(html: str = "html") -> Column:
+    """Whether a page shows little text, symbols or repetition; NULL where it shows no words."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*+>", " ")
+    words = F.array_remove(F.split(shown, r"[\x20\x09-\x0D]+"), "")
+    judged = lambda own: F.when(F.size(own) > 0, (F.size(own) < MIN_WORDS)
+                                | (F.regexp_count(F.array_join(own, ""), F.lit("[#*$%&|<>]")) > MAX_SYMBOLS * F.size(own))
+                                | (F.size(F.array_distinct(own)) < MIN_VARIETY * F.size(own)))
+    return let(words, judged)
+
+
 def split_url(url: str = "url") -> tuple[Column, Column]:
     """Host and path. Both are empty for NULL and for texts without ``://``."""
     at = F.locate("://", F.coalesce(url, F.lit("")))
@@ -90,17 +106,19 @@ def merge_alike(nodes: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules=RULES, bad_hosts: str = BAD_HOSTS) -> DataFrame:
     """page_id, host, path, rule, verdict, template and bad_share for every row of ``pages``.
 
-    Pages that a rule decides, or whose host has a bad word, are the labelled ones. Pages are
+    A page is labelled by its rule, a bad word in its host, or its text if there is a column
+    ``html``; all pages of a template without a rule get the verdict that its labels give. Pages are
     counted per host and path shape before anything is shuffled, so one host with most pages
     is no burden. A URL without a host is judged like any other; an empty table gives no rows.
     """
     work_dir(pages.sparkSession)
     host, path = split_url()
-    found = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    text = bad_text() if "html" in pages.columns else F.lit(None).cast("boolean")
+    found = (pages.select("page_id", host.alias("host"), path.alias("path"), text.alias("bad_text"))
              .withColumn("by_rule", rule_for(rules, F.col("host"), F.col("path")))
              .withColumn("shape", F.regexp_replace("path", r"[0-9]+|[0-9a-fA-F-]{16,}", "*")))
     bad = F.when(F.col("by_rule").isNotNull(), F.col("by_rule.verdict") == "block").when(
-        F.col("host").rlike(bad_hosts), True)
+        F.col("host").rlike(bad_hosts), True).otherwise(F.col("bad_text"))
     # The levels of the tree read the counts again and again, so the pages are read once for them.
     counted = found.withColumn("is_bad", bad).groupBy("host", "shape").agg(
         F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")).checkpoint()

@@ -41,3 +41,16 @@ def test_templates_reject_what_is_mostly_bad(spark):
     assert {got[i].verdict for i in range(200)} == {"block"}
     assert {got[1000 + i].verdict for i in range(200)} == {"allow"}
     assert urls.judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_template_is_judged_by_the_text_of_its_pages(spark):
+    """A page without text gets the verdict of its template, on hosts without a bad word."""
+    good = "<p>" + " ".join(f"word{i}" for i in range(80)) + "</p><script>var x = '" + "$ " * 99 + "'</script>"
+    junk = "<p>" + "| $ " * 90 + "</p>"
+    page = lambda k, kind, html: (k, f"http://plain.org/a/b/c/d/e/f/{kind}/{k}", html)
+    rows = [page(k, "spam", junk) for k in range(8)] + [page(k, "news", good) for k in range(10, 18)]
+    rows += [page(20, "spam", None), page(21, "news", ""), page(22, "spam", good)]
+    got = {r.page_id: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {k for k, r in got.items() if r.verdict == "block"} == {*range(8), 20, 22}
+    assert {r.template for r in got.values()} == {"/a/b/c/d/e/f/spam/*", "/a/b/c/d/e/f/news/*"}
+    assert all(r.rule is None for r in got.values())
