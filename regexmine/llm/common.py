@@ -31,12 +31,3 @@ def let(value: Column, body) -> Column:
     evaluated once.
     """
     return F.transform(F.array(value), body)[0]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the shuffle partitions.
-
-    Used before CPU-bound passes over few large input files only when the rows
-    are small.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
