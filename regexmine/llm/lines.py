@@ -1,9 +1,14 @@
-"""Remove runs of lines that stood in an earlier document.
+"""Remove runs of lines that stood in an earlier document, by winnowing.
 
-From every line on, and up to every line, the shortest stretch of lines with at least
-RUN_WORDS words has a hash. Every line of a longer run lies in such a stretch within the run,
-so a run stood earlier exactly where its stretches did, in whichever documents those were.
-No two texts are ever compared.
+A window is the shortest stretch of lines with at least RUN_WORDS words, from a line on or up
+to it. Each window selects the least of its line hashes as fingerprint, so two texts that
+share a run of that many words are sure to share a fingerprint within it, while few of all
+lines are selected. Windows whose fingerprint stands nowhere else can't be repeated and go
+first. What is left of a repeated fingerprint's surroundings is joined with the first place
+that has the same ones, and the matches are extended both ways for as long as windows match.
+
+Surroundings are joined, not fingerprints alone: a common line has many partners, and the
+first of them may share too little. So a run is found whichever earlier texts hold it.
 
 All of it is DataFrame operations. Only hashes of lines are shuffled, not their text, until
 the runs are cut out.
@@ -39,10 +44,11 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
             .where(F.size("lines") > 0).dropDuplicates(KEY))
 
 
-def _stretches(lines: DataFrame) -> DataFrame:
-    """(key, first, last, next, print): the shortest stretches from and up to every line.
+def _windows(lines: DataFrame) -> DataFrame:
+    """(key, first, last, next, around, print, place): the windows from and up to every line.
 
-    ``next`` is the number of the line that follows, blank ones left out.
+    ``next`` is the number of the line that follows, blank ones left out; ``around`` hashes
+    the whole window; ``print`` is the line hash that it selects, and ``place`` where that is.
     """
     rows = lines.select(*KEY, F.explode("lines").alias("line")).select(*KEY, "line.*")
     before = Window.partitionBy(*KEY).orderBy("number")
@@ -51,13 +57,22 @@ def _stretches(lines: DataFrame) -> DataFrame:
     rows = rows.withColumn("to", F.sum("words").over(before)).withColumn("at", F.col("to") - F.col("words"))
     ahead = Window.partitionBy(*KEY).orderBy("at").rangeBetween(0, RUN_WORDS - 1)
     behind = Window.partitionBy(*KEY).orderBy("to").rangeBetween(1 - RUN_WORDS, 0)
-    stretch = lambda over: F.when(F.sum("words").over(over) >= RUN_WORDS, F.struct(
+    window = lambda over: F.when(F.sum("words").over(over) >= RUN_WORDS, F.struct(
         F.min("number").over(over).alias("first"), F.max("number").over(over).alias("last"),
         F.max("next").over(over).alias("next"),
-        F.xxhash64(F.collect_list("hash").over(over)).alias("print")))
-    rows = rows.select(*KEY, stretch(ahead).alias("from"), stretch(behind).alias("upto"))
+        F.xxhash64(F.collect_list("hash").over(over)).alias("around"),
+        F.min(F.struct("hash", "number")).over(over).alias("least")))
+    rows = rows.select(*KEY, window(ahead).alias("from"), window(behind).alias("upto"))
     both = F.array_distinct(F.array_compact(F.array("from", "upto")))
-    return rows.select(*KEY, F.explode(both).alias("stretch")).select(*KEY, "stretch.*")
+    return (rows.select(*KEY, F.explode(both).alias("window")).select(*KEY, "window.*")
+            .withColumns({"print": F.col("least.hash"), "place": F.xxhash64(*KEY, "least.number")}).drop("least"))
+
+
+def _shared(windows: DataFrame) -> DataFrame:
+    """The windows whose fingerprint stands in more than one place."""
+    prints = (windows.groupBy("print").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+              .where("low < high").select("print"))
+    return windows.join(prints, "print", "left_semi").drop("print", "place")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -68,13 +83,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     ``doc_id``, then by the place in the text.
     """
     work_dir(docs.sparkSession)
-    stretches = _stretches(_line_hashes(docs)).checkpoint()
-    place = F.struct(*KEY, "first")
-    earliest = (stretches.groupBy("print").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+    windows = _shared(_windows(_line_hashes(docs)).checkpoint()).checkpoint()
+    start = F.struct(*KEY, "first")
+    earliest = (windows.groupBy("around").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
                 .where("earliest < latest").drop("latest"))
-    runs = (stretches.join(earliest, "print").where(place != F.col("earliest"))
+    runs = (windows.join(earliest, "around").where(start != F.col("earliest"))
             .select(*KEY, "first", "last", "next"))
-    # Runs that overlap or follow each other become one.
+    # Matches extend each other where they overlap or follow.
     order = Window.partitionBy(*KEY).orderBy("first", "last")
     reach = F.max("next").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(F.col("first") <= reach, 0).otherwise(1)

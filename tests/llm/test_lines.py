@@ -75,6 +75,20 @@ def test_every_repeated_line_goes_after_partial_copies(spark):
     assert {n for d, n in got if d == 21} == set(range(1, 21))
 
 
+def test_few_lines_are_selected_and_shared_runs_always_share_one(spark):
+    rng = random.Random(7)
+    passage = [f"p{rng.random()} a b c d" for _ in range(11)]
+    texts = {d: "\n".join([f"u{rng.random()} x y z" for _ in range(60)] + passage * (d < 2)
+                          + [f"v{rng.random()} x y z" for _ in range(60)]) for d in range(6)}
+    docs = spark.createDataFrame([(d, t, 0, "x") for d, t in texts.items()], SCHEMA)
+    windows = lines._windows(lines._line_hashes(docs)).cache()
+    assert windows.select("place").distinct().count() < sum(t.count("\n") for t in texts.values()) / 3
+    shared = lines._shared(windows).select("key_id", "first", "last").collect()
+    assert {r.key_id for r in shared} == {0, 1}
+    assert all(any(r.key_id == d and r.first >= 60 and r.last <= 70 for r in shared) for d in (0, 1))
+    assert len(shared) < windows.count() / 5
+
+
 def test_each_passage_stays_once(spark):
     passage = " ".join(f"p{i}" for i in range(55))
     long = "\n".join(f"a{i} b{i} c{i} d{i} e{i}" for i in range(30))
