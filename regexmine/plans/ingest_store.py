@@ -1,19 +1,17 @@
 """Incremental corpus ingest: idempotent, all-or-nothing batches.
 
-A batch is one log file, identified by its file name, or one landed piece of log
-files, identified by where it landed. Applying batches
-writes, under one commit, the batch's pair counts (pattern, flags, subject,
-count) and its quarantined lines, each tagged with ``batch_id``; the commit
-record lists the batch ids with their application order ``seq``. Batch ids
-already committed are skipped, so resubmitting a file, or replaying a stream
-micro-batch after a crash, changes nothing. Both corpus tables are sums over
-the committed batch rows, so one write keeps them consistent; ``fold`` turns
+A batch is one log file, identified by its file name. Applying batches writes,
+under one commit, the batch's pair counts (pattern, flags, subject, count) and
+its quarantined lines, each tagged with ``batch_id``; the commit record lists
+the batch ids with their application order ``seq``. Batch ids already committed
+are skipped, so resubmitting a file changes nothing. Both corpus tables are sums
+over the committed batch rows, so one write keeps them consistent; ``fold`` turns
 them into pattern and subject snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,15 +29,6 @@ PAIRS_SCHEMA = T.StructType([
     T.StructField("flags", T.StringType()), T.StructField("subject", T.StringType()),
     T.StructField("count", T.LongType()),
 ])
-REJECTS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType()),
-    T.StructField("reject_reason", T.StringType()),
-])
-
-LINES_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-])
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -49,21 +38,13 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
-                  order: DataFrame | None = None, few_batches: bool = False,
-                  keep_lines: bool = False) -> str | None:
+                  order: DataFrame | None = None) -> str | None:
     """Apply log lines carrying a ``batch_id`` column as one commit.
 
     ``order`` gives (batch_id, seq) of the batches to apply, so that their lines needn't be
     read to find them; without it batches are ordered by id after those already applied.
     Batches already committed are left out. Returns the commit id, or None when nothing was
     new.
-
-    ``few_batches`` says that the lines hold a bounded number of batch ids
-    (a stream micro-batch holds at most ``maxFilesPerTrigger`` files), so they
-    are ranked in one small window; otherwise the ranking is range-partitioned
-    and never puts every batch id of a large backlog into one task.
-
-    ``keep_lines`` also stores which lines were taken, for :func:`apply_pieces`.
     """
     done = applied_batches(spark, root)
     fresh = lines.join(done.select("batch_id"), "batch_id", "left_anti")
@@ -73,12 +54,8 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     else:
         ids = fresh.select("batch_id").distinct()
         base = done.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-        if few_batches:
-            rank = F.dense_rank().over(Window.orderBy("batch_id"))
-            batch_order = ids.select("batch_id", (rank + base).alias("seq"))
-        else:
-            batch_order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
-                "batch_id", (F.col("_r") + base).alias("seq"))
+        batch_order = ordering.rank_and_running_sums(ids, ["batch_id"], rank_col="_r").select(
+            "batch_id", (F.col("_r") + base).alias("seq"))
     if batch_order.isEmpty():
         return None
     commit_id = store.new_commit_id()
@@ -86,60 +63,16 @@ def apply_batches(spark: SparkSession, root: str, lines: DataFrame,
     pairs = execs.groupBy("batch_id", *corpus.PAIR_KEY).agg(F.count(F.lit(1)).alias("count"))
     store.write_part(pairs, root, "pairs", commit_id)
     store.write_part(logs.log_rejects(fresh, carried=("batch_id",)), root, "rejects", commit_id)
-    if keep_lines:
-        store.write_part(fresh.select("file_name", "line_no"), root, "lines", commit_id)
     store.record_commit(spark, root, commit_id, BATCH, batch_order)
     return commit_id
 
 
-def apply_pieces(spark: SparkSession, root: str, lines: DataFrame) -> str | None:
-    """Apply landed pieces of log files, each with its own ``batch_id``, as one commit.
-
-    A log file may land in several pieces, late or overlapping: only lines that an earlier
-    piece brought are left out, and a line that several new pieces share counts for one.
-    """
-    taken = store.read_all_committed(spark, root, "lines", BATCH, LINES_SCHEMA)
-    fresh = (lines.groupBy("file_name", "line_no").agg(F.min(F.struct("batch_id", "value")).alias("one"))
-             .select("file_name", "line_no", "one.value", "one.batch_id")
-             .join(taken, ["file_name", "line_no"], "left_anti")).persist()
-    try:
-        return apply_batches(spark, root, fresh, few_batches=True, keep_lines=True)
-    finally:
-        fresh.unpersist()
-
-
 def committed_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts of every committed batch, with the batch's ``seq``."""
     rows = store.read_all_committed(spark, root, "pairs", BATCH, PAIRS_SCHEMA)
     return rows.join(applied_batches(spark, root), "batch_id", "inner")
 
 
-def committed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_all_committed(spark, root, "rejects", BATCH, REJECTS_SCHEMA)
-
-
-def _commits_holding(spark: SparkSession, root: str, batches: DataFrame) -> list[str]:
-    """Ids of the commits that applied the given batch ids. A batch is applied
-    by exactly one commit, so for the batches of one micro-batch this is a
-    short list (usually one id)."""
-    rows = (store.commits(spark, root).filter(F.col("kind") == BATCH)
-            .join(batches.select("batch_id"), "batch_id", "left_semi")
-            .select("commit_id").distinct().collect())
-    return sorted(r["commit_id"] for r in rows)
-
-
-def batch_rows(spark: SparkSession, root: str, name: str, batches: DataFrame) -> DataFrame:
-    """Rows of table ``name`` ("pairs" or "rejects") for the given batch ids,
-    read from only the commit folders that hold them, so the work grows with
-    the batches asked for, not with everything stored so far."""
-    schema = PAIRS_SCHEMA if name == "pairs" else REJECTS_SCHEMA
-    ids = _commits_holding(spark, root, batches)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*[store.table_dir(root, name, c) for c in ids])
-    return rows.join(batches.select("batch_id"), "batch_id", "left_semi")
-
-
 def fold(spark: SparkSession, root: str) -> str:
     """Fold committed batches into ``subjects`` and ``patterns`` snapshots.
 

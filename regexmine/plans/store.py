@@ -56,14 +56,18 @@ def _only_missing(error: AnalysisException) -> None:
         raise error
 
 
-def commits(spark: SparkSession, root: str) -> DataFrame:
-    """All commit records of the store (empty when nothing was committed)."""
-    path = os.path.join(root, COMMITS)
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing was written yet."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
         _only_missing(missing)
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """All commit records of the store (empty when nothing was committed)."""
+    return read_if_there(spark, os.path.join(root, COMMITS), COMMIT_SCHEMA)
 
 
 def record_commit(spark: SparkSession, root: str, commit_id: str, kind: str,

@@ -1,102 +1,42 @@
 """Structured Streaming ingest of log files as they arrive.
 
 Shipped log files land in a folder as Parquet with the ``regex_log`` schema
-(file_name, line_no, value). A log file may land in several pieces, late or
-overlapping. Plain text pieces are taken too, see :func:`text_pieces`. The stream reads a bounded number of files per micro-batch and hands each micro-batch to the
-batch store of :mod:`regexmine.plans.ingest_store` through ``foreachBatch``.
-
-Exactly-once comes from two places: the stream checkpoint records which
-landed files were consumed, and the store knows which lines it has taken, so a
-micro-batch that runs again after a crash (``foreachBatch`` is at-least-once)
-finds its lines taken and writes nothing. Counts live in the stored
-tables, not in a state store.
-
-After every micro-batch the running pattern counts, the top patterns and the
-reject counts per reason are brought up to date: each micro-batch adds its own
-counts, and now and then these are merged into new totals.
+(file_name, line_no, value). A log file may land in several pieces, late, repeated or
+overlapping. Plain text pieces are taken too, see :func:`text_pieces`.
+
+Two streams do the work, each with its own checkpoint:
+
+* ``lines`` drops lines that it has seen, parses the others and appends them to a Parquet
+  table in one folder per status, so that malformed lines are quarantined. The file sink
+  shows a micro-batch's files all at once or not at all.
+* ``pattern_counts`` follows that table and counts executions per pattern.
+
+What was seen and counted is in Spark's state store, so the work of a micro-batch depends on
+what it brings, not on what is stored. The state holds a key per record line: for large logs
+let Spark keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``). A store
+and its checkpoint belong together.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from regexmine.operators import corpus
+from regexmine.operators import corpus, logs
 from regexmine.operators.pieces import piece_lines
-from regexmine.plans import ingest_store, store
+from regexmine.plans import store
 from regexmine.sources.tables import REGEX_LOG
 
-RUNNING = "running"
-TOTALS = "totals"
 TOP_K = 20
-# Counts added by so many micro-batches are merged into new totals.
-COMPACT_AFTER = 50
-
-_COUNT_SCHEMAS = {
-    "pattern_counts": "pattern string, flags string, count long",
-    "reject_counts": "reject_reason string, file_name string, lines long",
-}
-
-
-def _count_commits(spark: SparkSession, root: str) -> list[str]:
-    """The latest totals, if there are any, and what was added since: few ids."""
-    totals = store.latest_commit(spark, root, TOTALS)
-    added = (store.commits(spark, root)
-             .filter((F.col("kind") == RUNNING) & (F.col("commit_id") > (totals or "")))
-             .select("commit_id").distinct().collect())
-    return [totals] * (totals is not None) + sorted(r["commit_id"] for r in added)
-
-
-def _counts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Counts of all micro-batches so far; a key may have several rows, which add up."""
-    commits = _count_commits(spark, root)
-    if not commits:
-        return spark.createDataFrame([], _COUNT_SCHEMAS[name])
-    return spark.read.schema(_COUNT_SCHEMAS[name]).parquet(
-        *[store.table_dir(root, name, c) for c in commits])
 
-
-def _compact(spark: SparkSession, root: str) -> None:
-    if len(_count_commits(spark, root)) <= COMPACT_AFTER:
-        return
-    store.write_snapshot(spark, root, TOTALS, {
-        "pattern_counts": _counts(spark, root, "pattern_counts").groupBy(*corpus.PATTERN_KEY).agg(
-            F.sum("count").alias("count")),
-        "reject_counts": _counts(spark, root, "reject_counts").groupBy("reject_reason", "file_name").agg(
-            F.sum("lines").alias("lines"))})
-
-
-def update_running(spark: SparkSession, root: str, k: int = TOP_K) -> str | None:
-    """Add the batches committed since the last update to the running counts.
-
-    Only their own counts are written. Counts never shrink, so a pattern can enter the top
-    only when a new batch holds it: the new top comes from the old one and those patterns,
-    and all others are neither shuffled nor ranked again.
-    """
-    included = store.commits(spark, root).filter(F.col("kind") == RUNNING).select("batch_id")
-    pending = ingest_store.applied_batches(spark, root).join(included, "batch_id", "left_anti")
-    if pending.isEmpty():
-        return None
-    commit_id = store.new_commit_id()
-    pairs = ingest_store.batch_rows(spark, root, "pairs", pending)
-    store.write_part(pairs.groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count")),
-                     root, "pattern_counts", commit_id)
-    rejects = ingest_store.batch_rows(spark, root, "rejects", pending)
-    store.write_part(rejects.groupBy("reject_reason", "file_name").agg(F.count(F.lit(1)).alias("lines")),
-                     root, "reject_counts", commit_id)
-
-    new = store.read_committed(spark, root, "pattern_counts", commit_id)
-    keys = new.select(*corpus.PATTERN_KEY)
-    grown = (_counts(spark, root, "pattern_counts").join(keys, corpus.PATTERN_KEY, "left_semi")
-             .unionByName(new).groupBy(*corpus.PATTERN_KEY).agg(F.sum("count").alias("count")))
-    others = running_top_patterns(spark, root).drop("rank").join(keys, corpus.PATTERN_KEY, "left_anti")
-    order = [F.col("count").desc(), "pattern", "flags"]
-    top = grown.unionByName(others).orderBy(*order).limit(k)
-    store.write_part(top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                                *corpus.PATTERN_KEY, "count"), root, "top_patterns", commit_id)
-    store.record_commit(spark, root, commit_id, RUNNING, pending)
-    _compact(spark, root)
-    return commit_id
+LINES = "lines"
+LINES_SCHEMA = ("file_name string, line_no long, value string, source string, pattern string, "
+                "flags string, subject string, status string")
+PATTERN_COUNTS = "pattern_counts"
+PATTERN_COUNTS_SCHEMA = "pattern string, flags string, count long"
 
 
 def parquet_pieces(spark: SparkSession, landing_dir: str,
@@ -104,8 +44,7 @@ def parquet_pieces(spark: SparkSession, landing_dir: str,
     """Landed Parquet files with the ``regex_log`` schema, as a stream of lines."""
     return (spark.readStream.schema(REGEX_LOG)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir)
-            .select("*", F.col("_metadata.file_path").alias("batch_id")))
+            .parquet(landing_dir))
 
 
 def text_pieces(spark: SparkSession, landing_dir: str,
@@ -122,15 +61,38 @@ def text_pieces(spark: SparkSession, landing_dir: str,
               .text(landing_dir, wholetext=True))
     body = F.when(F.endswith("value", F.lit("\n")), F.expr("left(value, length(value) - 1)")).otherwise(
         F.col("value"))
-    pieces = landed.select("file_name", "first_line", body.alias("body"),
-                           F.col("_metadata.file_path").alias("batch_id"))
-    return piece_lines(pieces, "batch_id")
+    return piece_lines(landed.select("file_name", "first_line", body.alias("body")))
 
 
-def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 100) -> None:
-    """Consume every landed Parquet file not yet consumed, then stop."""
-    ingest_stream(parquet_pieces(spark, landing_dir, max_files_per_trigger), root, checkpoint_dir)
+def store_lines(source: DataFrame, root: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append every record line of ``source`` once to the stored lines.
+
+    The raw line is kept for malformed ones only; what the log format leaves out isn't stored.
+    """
+    fresh = (source.filter(logs.is_candidate()).select(*logs.LINE_KEY, "value")
+             .dropDuplicates(logs.LINE_KEY))
+    lines = logs.classify(fresh).filter(F.col("status") != logs.DROPPED).withColumn(
+        "value", F.when(F.col("status") != logs.EXECUTION, F.col("value")))
+    return (lines.select(*logs.LINE_KEY, "value", "source", *corpus.PAIR_KEY, "status").writeStream
+            .format("parquet").option("path", os.path.join(root, LINES)).partitionBy("status")
+            .option("checkpointLocation", os.path.join(checkpoint_dir, LINES))
+            .trigger(availableNow=True).start())
+
+
+def count_patterns(spark: SparkSession, root: str, checkpoint_dir: str) -> StreamingQuery:
+    """Store the new total of every pattern that a micro-batch of stored lines brought.
+
+    Totals only grow and readers take the largest, so a micro-batch that is written again
+    after a crash changes nothing.
+    """
+    def append(totals: DataFrame, _: int) -> None:
+        totals.write.mode("append").parquet(os.path.join(root, PATTERN_COUNTS))
+
+    executions = (spark.readStream.schema(LINES_SCHEMA).parquet(os.path.join(root, LINES))
+                  .filter(F.col("status") == logs.EXECUTION))
+    return (executions.groupBy(*corpus.PATTERN_KEY).count().writeStream.outputMode("update").foreachBatch(append)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, PATTERN_COUNTS))
+            .trigger(availableNow=True).start())
 
 
 def ingest_stream(source: DataFrame, root: str, checkpoint_dir: str) -> None:
@@ -138,35 +100,37 @@ def ingest_stream(source: DataFrame, root: str, checkpoint_dir: str) -> None:
 
     Restarting with the same checkpoint resumes after the last consumed file.
     """
-    spark = source.sparkSession
+    store_lines(source, root, checkpoint_dir).awaitTermination()
+    count_patterns(source.sparkSession, root, checkpoint_dir).awaitTermination()
+
+
+def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+                      max_files_per_trigger: int = 100) -> None:
+    """Consume every landed Parquet file not yet consumed, then stop."""
+    ingest_stream(parquet_pieces(spark, landing_dir, max_files_per_trigger), root, checkpoint_dir)
 
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        ingest_store.apply_pieces(session, root, batch)
-        update_running(session, root)
 
-    query = (source.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    update_running(spark, root)
+def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    return store.read_if_there(spark, os.path.join(root, LINES), LINES_SCHEMA)
 
 
-def running_top_patterns(spark: SparkSession, root: str) -> DataFrame:
-    """The latest running top patterns: (rank, pattern, flags, count)."""
-    commit_id = store.latest_commit(spark, root, RUNNING)
-    if commit_id is None:
-        return spark.createDataFrame([], "rank int, pattern string, flags string, count long")
-    return store.read_committed(spark, root, "top_patterns", commit_id)
+def running_top_patterns(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """The patterns that ran most often so far: (rank, pattern, flags, count)."""
+    totals = store.read_if_there(spark, os.path.join(root, PATTERN_COUNTS), PATTERN_COUNTS_SCHEMA)
+    order = [F.col("count").desc(), "pattern", "flags"]
+    top = totals.groupBy(*corpus.PATTERN_KEY).agg(F.max("count").alias("count")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      *corpus.PATTERN_KEY, "count")
 
 
 def running_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest reject counts per reason: (reject_reason, lines, files)."""
-    return _counts(spark, root, "reject_counts").groupBy("reject_reason").agg(
-        F.sum("lines").alias("lines"), F.countDistinct("file_name").alias("files"))
+    """Quarantined lines so far per reason: (reject_reason, lines, files)."""
+    return (_stored_lines(spark, root).filter(F.col("status").isin(*logs.REJECT_REASONS))
+            .groupBy(F.col("status").alias("reject_reason"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("file_name").alias("files")))
 
 
 def stream_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the streamed batches and return (pattern, flags, subject, count, pattern_count)."""
-    commit_id = ingest_store.fold(spark, root)
-    return ingest_store.snapshot_pairs(spark, root, commit_id).drop("first_batch")
+    """The corpus so far: (pattern, flags, subject, count, pattern_count)."""
+    executions = _stored_lines(spark, root).filter(F.col("status") == logs.EXECUTION)
+    return corpus.with_pattern_count(corpus.subject_view(executions))

@@ -51,9 +51,16 @@ def test_any_batching_and_retry_gives_same_corpus(spark, log, expected, per_comm
     assert rows_of(ingest_store.snapshot_pairs(spark, root, cid), COLS) == expected
 
 
-@pytest.mark.parametrize("compact_after", [1, 50])
-def test_stream_equals_batch_across_restart(spark, log, expected, compact_after, monkeypatch):
-    monkeypatch.setattr(ingest, "COMPACT_AFTER", compact_after)
+def forget_last_commit(ckpt, stream):
+    """As if the session had ended after a micro-batch was written, before that was noted."""
+    commits = os.path.join(ckpt, stream, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_stream_equals_batch_across_restart_and_crash(spark, log, expected):
     run = new_run_dir(spark, "t-stream")
     landing, root, ckpt = (os.path.join(run, p) for p in ("landing", "store", "ckpt"))
     names = sorted(r["file_name"] for r in log.select("file_name").distinct().collect())
@@ -62,6 +69,9 @@ def test_stream_equals_batch_across_restart(spark, log, expected, compact_after,
         if i == 0:
             ingest.run_ingest_stream(spark, landing, root, ckpt)
     ingest.run_ingest_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
+    log.limit(500).coalesce(1).write.mode("append").parquet(landing)
+    for stream in (ingest.LINES, ingest.PATTERN_COUNTS):
+        forget_last_commit(ckpt, stream)
     ingest.run_ingest_stream(spark, landing, root, ckpt)
     assert rows_of(ingest.stream_corpus(spark, root), COLS) == expected
     top = ingest.running_top_patterns(spark, root).orderBy("rank").collect()
