@@ -27,6 +27,9 @@ RUN_WORDS = 50
 
 KEY = ["key_id", "key_text"]
 
+# A common passage or line is joined in so many parts.
+PARTS = 16
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Rows are named by id and text, so NULL and repeated ids stay apart."""
@@ -45,7 +48,7 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
 
 
 def _windows(lines: DataFrame) -> DataFrame:
-    """(key, first, last, next, around, print, place): the windows from and up to every line.
+    """(key, first, last, next, around, print, place, part): windows from and up to every line.
 
     ``next`` is the number of the line that follows, blank ones left out; ``around`` hashes
     the whole window; ``print`` is the line hash that it selects, and ``place`` where that is.
@@ -65,14 +68,24 @@ def _windows(lines: DataFrame) -> DataFrame:
     rows = rows.select(*KEY, window(ahead).alias("from"), window(behind).alias("upto"))
     both = F.array_distinct(F.array_compact(F.array("from", "upto")))
     return (rows.select(*KEY, F.explode(both).alias("window")).select(*KEY, "window.*")
-            .withColumns({"print": F.col("least.hash"), "place": F.xxhash64(*KEY, "least.number")}).drop("least"))
+            .withColumns({"print": F.col("least.hash"), "place": F.xxhash64(*KEY, "least.number"),
+                          "part": F.pmod(F.xxhash64(*KEY), F.lit(PARTS)).cast("byte")}).drop("least"))
+
+
+def _repeated(windows: DataFrame, key: str, place) -> DataFrame:
+    """(key, part, first_place): values of ``key`` in more than one place, once per part of their rows.
+
+    Rows join by part too, so those of one common value spread over tasks.
+    """
+    return (windows.groupBy(key).agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"),
+                                     F.collect_set("part").alias("parts"))
+            .where("first_place < last_place").select(key, "first_place", F.explode("parts").alias("part")))
 
 
 def _shared(windows: DataFrame) -> DataFrame:
     """The windows whose fingerprint stands in more than one place."""
-    prints = (windows.groupBy("print").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-              .where("low < high").select("print"))
-    return windows.join(prints, "print", "left_semi").drop("print", "place")
+    return windows.join(_repeated(windows, "print", F.col("place")), ["print", "part"], "left_semi").drop(
+        "print", "place")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -85,9 +98,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     work_dir(docs.sparkSession)
     windows = _shared(_windows(_line_hashes(docs)).checkpoint()).checkpoint()
     start = F.struct(*KEY, "first")
-    earliest = (windows.groupBy("around").agg(F.min(start).alias("earliest"), F.max(start).alias("latest"))
-                .where("earliest < latest").drop("latest"))
-    runs = (windows.join(earliest, "around").where(start != F.col("earliest"))
+    runs = (windows.join(_repeated(windows, "around", start), ["around", "part"])
+            .where(start != F.col("first_place"))
             .select(*KEY, "first", "last", "next"))
     # Matches extend each other where they overlap or follow.
     order = Window.partitionBy(*KEY).orderBy("first", "last")
