@@ -9,7 +9,9 @@ needed columns beforehand.
 
 Before evaluation rows are spread by a hash of the whole pair (a popular
 pattern must not land in one task) and sorted by pattern inside each
-partition, so consecutive rows reuse one compiled pattern.
+partition, so consecutive rows reuse one compiled pattern. Where an earlier run
+recorded how long each case took, slow cases are dealt out evenly instead, see
+:func:`spread_by_cost`.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regexmine.functions import engines as engine_lib
+from regexmine.functions.ordering import rank_and_running_sums
 
 OUTCOME_FIELDS = [
     T.StructField("is_match", T.BooleanType(), True),
@@ -33,6 +36,35 @@ cloudpickle.register_pickle_by_value(engine_lib)
 cloudpickle.register_pickle_by_value(engine_lib.dialects)
 
 
+# Cases from here on are slow.
+SLOW_US = 1_000
+# Slow cases that take less than this in all aren't worth a job that deals them out.
+DEAL_FROM_US = 10_000_000
+# A task should take about so long.
+TASK_US = 120_000_000
+
+
+def spread_by_cost(cases: DataFrame, keys: list[str], cost: str, tasks: int,
+                   deal_from_us: int = DEAL_FROM_US) -> DataFrame:
+    """``cases`` in ``tasks`` partitions, or more where they need it, that take about equally long.
+
+    ``cost`` names the column with the expected microseconds. Slow cases are ranked by cost and
+    dealt out in turn, so the slow parts of two tasks differ by one case at most; the many fast
+    ones, and those with a NULL cost, go by a hash of ``keys``.
+    """
+    is_slow = F.coalesce(F.col(cost) >= SLOW_US, F.lit(False))
+    total, slow_total = cases.agg(F.coalesce(F.sum(cost), F.lit(0)),
+                                  F.coalesce(F.sum(F.when(is_slow, F.col(cost))), F.lit(0))).first()
+    tasks = max(tasks, -(-int(total) // TASK_US))
+    by_hash = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    if slow_total < deal_from_us:
+        return cases.repartition(tasks, F.xxhash64(*keys))
+    slow = rank_and_running_sums(cases.filter(is_slow), [cost, *keys], rank_col="_task")
+    dealt = slow.withColumn("_task", F.pmod("_task", F.lit(tasks)).cast("int"))
+    return (cases.filter(~is_slow).withColumn("_task", by_hash).unionByName(dealt)
+            .repartitionById(tasks, "_task").drop("_task"))
+
+
 def _arrow_evaluator(engines, time_limit_s, use_flags):
     def run(batches):
         import pyarrow as pa
@@ -57,15 +89,18 @@ def _arrow_evaluator(engines, time_limit_s, use_flags):
 
 
 def evaluate_each(cases: DataFrame, engines: dict[str, tuple[str, str]], use_flags: bool = True,
-                  time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+                  time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S,
+                  cost: str | None = None) -> DataFrame:
     """Add every engine's (is_match, captured, error, duration_us) to every row
     of ``cases`` (pattern, subject, flags if used, ...).
 
-    ``engines`` maps a column prefix to an engine's (family, shape).
+    ``engines`` maps a column prefix to an engine's (family, shape). ``cost`` names a column
+    with the microseconds that each case is expected to take, if they are known.
     """
     keys = ["pattern", "subject"] + (["flags"] if use_flags else [])
     n = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = cases.repartition(n, F.xxhash64(*keys)).sortWithinPartitions("pattern")
+    spread = (spread_by_cost(cases, keys, cost, n) if cost else
+              cases.repartition(n, F.xxhash64(*keys))).sortWithinPartitions("pattern")
     added = [T.StructField(prefix + f.name, f.dataType, True)
              for prefix in engines for f in OUTCOME_FIELDS]
     return spread.mapInArrow(_arrow_evaluator(engines, time_limit_s, use_flags),
@@ -73,9 +108,9 @@ def evaluate_each(cases: DataFrame, engines: dict[str, tuple[str, str]], use_fla
 
 
 def evaluate(cases: DataFrame, family: str, shape: str, use_flags: bool = True,
-             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S) -> DataFrame:
+             time_limit_s: float = engine_lib.DEFAULT_TIME_LIMIT_S, cost: str | None = None) -> DataFrame:
     """Add one engine's (is_match, captured, error, duration_us) to every row."""
-    return evaluate_each(cases, {"": (family, shape)}, use_flags, time_limit_s)
+    return evaluate_each(cases, {"": (family, shape)}, use_flags, time_limit_s, cost)
 
 
 def _runs_fn(time_limit_s):
