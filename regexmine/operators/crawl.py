@@ -25,8 +25,10 @@ def pattern_sites(log: DataFrame) -> DataFrame:
     site = F.when(F.startswith("value", F.lit(VISIT)), F.expr(f"substr(value, {len(VISIT) + 1})"))
     rows = seen.filter((F.col("status") == logs.EXECUTION) | F.startswith("value", F.lit(VISIT))).select(
         *logs.LINE_KEY, *corpus.PATTERN_KEY, site.alias("visited")).distinct()
-    onward = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(0, Window.unboundedFollowing)
-    runs = rows.withColumn("site", F.first("visited", ignorenulls=True).over(onward)).filter("visited is null")
+    # Read backwards, the next visit is the last one seen. A frame that reaches to the end of the file would
+    # be gone through again for every line.
+    backwards = Window.partitionBy("file_name").orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, 0)
+    runs = rows.withColumn("site", F.last("visited", ignorenulls=True).over(backwards)).filter("visited is null")
     per_site = runs.groupBy(*corpus.PATTERN_KEY, "site").agg(F.count(F.lit(1)).alias("n"))
     return per_site.groupBy(*corpus.PATTERN_KEY).agg(
         F.sum("n").alias("executions"), F.count("site").alias("sites"),

@@ -49,3 +49,16 @@ def test_growth_tells_patterns_that_blow_up_from_long_text(spark):
     got = {r.pattern: (r.cases, r.timeouts, r.growth) for r in corpus_runs.time_growth(spark.createDataFrame(
         rows, "engine_id string, pattern string, flags string, subject string, error string, duration_us long")).collect()}
     assert got == {"linear": (4, 0, 1.0), "square": (4, 1, 2.0)}
+
+
+def test_executions_belong_to_the_next_visit_of_their_file(spark):
+    run = lambda pattern: f"RegExp::Exec,{b64(pattern)},{b64('x')},"
+    # Made-up log lines: two visits and a rest without one, and another file that visits the first site.
+    lines = {"f": [run("a"), run("a"), "went to: s1", run("b"), run("a"), "went to: s2", run("b")],
+             "g": [run("a"), "went to: s1"]}
+    log = spark.createDataFrame([(name, n, value) for name, rows in lines.items() for n, value in enumerate(rows)] * 2,
+                                "file_name string, line_no long, value string")
+    sites = crawl.pattern_sites(log)
+    assert {tuple(r) for r in sites.collect()} == {("a", "", 4, 2, 3), ("b", "", 2, 1, 1)}
+    # Spark goes through the rest of a file again for every line of a frame that reaches to its end.
+    assert "unboundedfollowing" not in sites._jdf.queryExecution().executedPlan().toString().lower()
