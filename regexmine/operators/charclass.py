@@ -114,8 +114,8 @@ def engine_differences(runs: DataFrame) -> DataFrame:
 
 
 def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
-    """(request_id, class_key, pattern, family, cp): ``probes`` random draws
-    per request, seeded by request id, draw number and ``seed``.
+    """(request_id, pattern, family, cp): ``probes`` random draws per request,
+    seeded by request id, draw number and ``seed``. A point may be drawn repeatedly.
 
     latin1 draws uniformly from 1-255; unicode first picks one of the nine
     bands with equal chance, then a code point uniformly inside it. Draws are
@@ -123,10 +123,12 @@ def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
     """
     block = 65536
     req = known.filter(F.col("probes") > 0).select(
-        "request_id", "class_key", "pattern", "family", "domain", "probes")
+        "request_id", "pattern", "family", "domain", "probes")
     blocks = req.withColumn("_b", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("probes") / block) - 1, F.lit(0)).cast("long"))))
-    draws = blocks.repartition("request_id", "_b").withColumn("i", F.explode(F.sequence(
+    # With a fixed number of tasks: the few rows here say nothing of the draws they stand for.
+    n = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = blocks.repartition(n, "request_id", "_b").withColumn("i", F.explode(F.sequence(
         F.col("_b") * block, F.least(F.col("probes"), (F.col("_b") + 1) * block) - 1)))
     draws = draws.filter(F.col("i") < F.col("probes"))
 
@@ -140,13 +142,9 @@ def sampled_probes(known: DataFrame, seed: int = 0) -> DataFrame:
     uni = lo + F.pmod(h(3), size)
     lat = F.lit(LATIN1[0]) + F.pmod(h(1), F.lit(LATIN1[1] - LATIN1[0] + 1))
     cp = F.when(F.col("domain") == "latin1", lat).otherwise(uni).cast("int")
-    return draws.select("request_id", "class_key", "pattern", "family", cp.alias("cp")).distinct()
+    return draws.select("request_id", "pattern", "family", cp.alias("cp"))
 
 
 def sampled_members(probes: DataFrame) -> DataFrame:
-    """(request_id, cp) drawn code points that are members."""
-    points = (probes.select("class_key", "pattern", "family", "cp").distinct()
-              .select("class_key", "pattern", "family", F.col("cp").alias("lo"),
-                      F.col("cp").alias("hi")))
-    hits = ev.class_runs(points).select("class_key", F.col("lo").alias("cp"))
-    return probes.join(hits, ["class_key", "cp"], "inner").select("request_id", "cp")
+    """(request_id, cp) drawn code points that are members, once each."""
+    return ev.class_points(probes)

@@ -53,7 +53,8 @@ def class_infer_sampled(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
     hits = cc.sampled_members(cc.sampled_probes(known, seed))
     points = hits.select("request_id", F.col("cp").alias("lo"), F.col("cp").alias("hi"))
     rendered = cc.render(cc.merge_runs(points, key="request_id"), key="request_id")
-    return known.select("request_id").join(rendered, "request_id", "left").select(
+    # Classes of many probes are long, which their size estimate doesn't show: never broadcast them.
+    return known.select("request_id").join(rendered.hint("merge"), "request_id", "left").select(
         "request_id", F.coalesce("class", F.lit("[]")).alias("class"))
 
 

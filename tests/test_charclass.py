@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from regexmine.operators import charclass as cc
 from regexmine.plans import charclass_queries
@@ -58,6 +59,17 @@ def test_sampled_is_subset_of_whole(spark, engines):
     assert 97 not in latin and len(latin) == 254
 
 
+def test_probes_are_drawn_by_many_tasks_and_never_joined(spark):
+    known = spark.createDataFrame([(1, "[a-c]", "posix", "unicode", 300_000)], "request_id long, pattern string, "
+                                  "family string, domain string, probes long").withColumn("class_key", F.lit("k"))
+    probes = cc.sampled_probes(known)
+    drawn_by = probes.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert probes.count() == 300_000 and drawn_by > 1
+    members = cc.sampled_members(probes)
+    assert "Join" not in members._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in members.collect()) == [(1, 97), (1, 98), (1, 99)]
+
+
 def test_one_pattern_in_one_call(spark, small_dir):
     def one(*args, **named):
         return [tuple(r) for r in charclass_queries.class_of_pattern(spark, small_dir, *args, **named).collect()]
