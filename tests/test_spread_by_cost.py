@@ -42,3 +42,11 @@ def test_outcomes_do_not_depend_on_the_spread(spark, monkeypatch):
     outcome = ["subject", "is_match", "captured", "error"]
     rows = lambda cost: sorted(map(str, ev.evaluate(cases, "posix", "groups", cost=cost).select(outcome).collect()))
     assert rows("us") == rows(None)
+
+
+def test_a_pattern_meets_few_tasks_but_a_popular_one_not_only_one(spark):
+    cases = spark.range(4000).select(F.concat(F.lit("p"), (F.col("id") % 40).cast("string")).alias("pattern"),
+                                     F.col("id").cast("string").alias("subject"))
+    tasks = (cases.repartition(64, ev.by_pattern(64)).select("pattern", F.spark_partition_id().alias("task"))
+             .distinct().groupBy("pattern").count().agg(F.min("count"), F.max("count")).first())
+    assert 1 < tasks[0] <= tasks[1] <= 8
