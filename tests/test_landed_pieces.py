@@ -34,6 +34,28 @@ def test_overlapping_pieces_lose_and_repeat_no_line(spark, small_dir):
     assert rows(ingest.running_reject_counts(spark, root), columns) == rows(rejects, columns)
 
 
+def test_stream_state_is_on_disk_unless_the_checkpoint_was_begun_otherwise(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    # Made-up log lines; the second piece repeats the first.
+    pieces = [[("f", n, "RegExp,YQ==,YQ==,") for n in range(1, last)] for last in (3, 5)]
+    for begun_with, used in ((None, "RocksDBStateStoreProvider"), (on_heap, on_heap)):
+        landing, root, ckpt = (str(tmp_path / used / p) for p in ("landing", "store", "checkpoint"))
+        for k, piece in enumerate(pieces):
+            spark.createDataFrame(piece, tables.REGEX_LOG).coalesce(1).write.mode("append").parquet(landing)
+            if begun_with and k == 0:
+                spark.conf.set(provider, begun_with)
+            try:
+                ingest.run_ingest_stream(spark, landing, root, ckpt)
+            finally:
+                spark.conf.unset(provider)
+            with open(os.path.join(ckpt, "lines", "offsets", str(k))) as offsets:
+                assert used in offsets.read()
+        assert [r["count"] for r in ingest.stream_corpus(spark, root).collect()] == [4]
+        assert [r["count"] for r in ingest.running_top_patterns(spark, root).collect()] == [4]
+    assert all(spark.conf.get(key, None) is None for key in ingest.STATE_ON_DISK)
+
+
 def test_base64_and_cut_sequences(spark):
     texts = spark.createDataFrame([("YWFh",), ("YWF\r",), ("YWF\n",), ("YQ==",)], "v string")
     assert [r[0] for r in texts.select(C.is_padded_base64("v")).collect()] == [True, False, False, True]
