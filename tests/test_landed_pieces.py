@@ -74,3 +74,20 @@ def test_no_probes_draw_no_characters(spark):
 
 def test_the_split_is_an_instant_in_utc():
     assert corpus_queries.SPLIT_AT == dt.datetime(2026, 9, 21, tzinfo=dt.timezone.utc)
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    landing, root, ckpt = (str(tmp_path / p) for p in ("landing", "store", "checkpoint"))
+    # Made-up log lines.
+    spark.createDataFrame([("f", 1, "RegExp,YQ==,YQ==,")], tables.REGEX_LOG).write.parquet(landing)
+    spark.conf.set(setting, 3 * cores)
+    try:
+        ingest.run_ingest_stream(spark, landing, root, ckpt)
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    for stream in (ingest.LINES, ingest.PATTERN_COUNTS):
+        assert len(os.listdir(os.path.join(ckpt, stream, "state", "0"))) <= cores + 1
+    assert [r["count"] for r in ingest.stream_corpus(spark, root).collect()] == [1]
