@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regexmine.functions import columns as C
 from regexmine.operators import evaluate as ev
+from regexmine.session import work_dir
 
 
 def engine_diff(pairs: DataFrame, a: dict, b: dict) -> DataFrame:
@@ -57,7 +58,8 @@ def replay_matrix(cases: DataFrame, engine: dict,
 def invalid_patterns(execs: DataFrame, engine: dict) -> DataFrame:
     """Corpus patterns whose text the engine's dialect rejects, with their
     executions and distinct subjects. Flags play no part in validity."""
-    texts = execs.select("pattern").distinct().withColumn("subject", F.lit(""))
+    work_dir(execs.sparkSession)
+    texts = execs.select("pattern").distinct().withColumn("subject", F.lit("")).checkpoint()
     checked = ev.evaluate(texts, engine["family"], "groups", use_flags=False)
     bad = checked.filter(F.col("error").startswith("invalid regular expression")
                          & F.col("is_match").isNull()).select("pattern")

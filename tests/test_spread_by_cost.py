@@ -50,3 +50,32 @@ def test_a_pattern_meets_few_tasks_but_a_popular_one_not_only_one(spark):
     tasks = (cases.repartition(64, ev.by_pattern(64)).select("pattern", F.spark_partition_id().alias("task"))
              .distinct().groupBy("pattern").count().agg(F.min("count"), F.max("count")).first())
     assert 1 < tasks[0] <= tasks[1] <= 8
+
+
+def test_a_pattern_is_compiled_in_one_task_unless_it_has_many_cases(spark):
+    n = F.col("id")
+    cases = spark.range(6000).select(
+        F.when(n < 2000, F.concat(F.lit("p"), (n % 40).cast("string"))).otherwise("popular").alias("pattern"),
+        n.cast("string").alias("subject"), n.alias("us"))
+    dealt = ev.spread_by_cost(cases.withColumn("us", F.when(F.col("us") % 2000 == 1, 1_000_000)), KEYS, "us", 64, 0)
+    for spread in (ev.spread_by_pattern(cases, 64), ev.spread_by_cost(cases, KEYS, "us", 64), dealt.filter("us is null")):
+        tasks = spread.select("pattern", F.spark_partition_id().alias("task")).distinct()
+        met = dict(map(tuple, tasks.groupBy("pattern").count().collect()))
+        assert 8 < met.pop("popular") <= 4000 // ev.CASES_A_SHARE + 1
+        assert set(met.values()) == {1}
+        assert spread.columns == cases.columns
+
+
+def test_one_search_gives_match_and_captures_where_flags_change_nothing(monkeypatch):
+    searches = []
+
+    class Counting:
+        groups = 0
+
+        def search(self, subject, timeout):
+            searches.append(subject)
+
+    pattern = Counting()
+    monkeypatch.setattr(ev.engine_lib, "compiled", lambda family, text, flags: pattern)
+    assert ev.engine_lib.evaluate("a", "b", "")[:3] == (False, None, None)
+    assert searches == ["b"]
